@@ -161,16 +161,24 @@ def with_tokens(df, text: str = "body", out: str = "tokens", **opts):
 def with_ngrams(df, toks: str = "tokens"):
     """Append ``unigram_list``, ``bigram_list`` and ``trigram_list`` from a token column.
 
-    The token column is computed in an earlier projection and referenced here,
-    so the tokeniser runs once per row even though three expressions read it.
+    Each intermediate array (masked tokens, then adjacent pairs) is its own
+    projection and is referenced by name afterwards. The optimizer does not
+    inline a costly expression that is read more than once, so the masking
+    and pairing run once per row instead of once per reference.
     """
-    return df.withColumns(
+    staged = df.withColumn("__masked", _masked(F.col(toks)))
+    staged = staged.withColumn("__pairs", _pairs(F.col("__masked")))
+    n = F.greatest(F.size("__masked") - 2, F.lit(0))
+    triples = F.zip_with(
+        F.slice("__pairs", 1, n), F.slice("__masked", 3, n), lambda p, c: F.concat(p, F.lit("_"), c)
+    )
+    return staged.withColumns(
         {
             "unigram_list": unigrams(F.col(toks)),
-            "bigram_list": bigrams(F.col(toks)),
-            "trigram_list": trigrams(F.col(toks)),
+            "bigram_list": F.filter("__pairs", lambda x: x.isNotNull()),
+            "trigram_list": F.filter(triples, lambda x: x.isNotNull()),
         }
-    )
+    ).drop("__masked", "__pairs")
 
 
 def clean_text(df, text: str = "body", keep=(), **opts):
