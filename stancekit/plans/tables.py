@@ -149,3 +149,261 @@ def merged_comments(ws: Workspace) -> DataFrame:
 def upsert_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the raw dump into the comment table by id; the merged table is written."""
     return merged_comments(Workspace(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximate and similarity
+
+def approx_daily_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors per UTC day (exact on small days)."""
+    from stancekit.operators.approx import approx_distinct_per_day
+
+    return approx_distinct_per_day(Workspace(spark, tables_dir).table("comments"), "author")
+
+
+def approx_comment_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and approximate median, 90th and 99th percentile comment score per day."""
+    from stancekit.operators.approx import approx_quantiles_per_day
+
+    return approx_quantiles_per_day(Workspace(spark, tables_dir).table("comments"), "score")
+
+
+def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """Approximate most frequent non-empty terms over all comment versions."""
+    from stancekit.operators.approx import approx_top_terms as top_terms
+
+    ws = Workspace(spark, tables_dir)
+    docs = with_terms(_comment_versions(ws, "body").filter(F.col("body").isNotNull()), "body", "terms")
+    return top_terms(docs, k)
+
+
+def near_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment versions grouped into clusters of near copies (estimated Jaccard >= 0.8)."""
+    from stancekit.functions.text import with_tokens
+    from stancekit.operators.near_duplicates import near_duplicate_clusters as clusters
+
+    ws = Workspace(spark, tables_dir)
+    docs = _comment_versions(ws, "body").filter(F.col("body").isNotNull())
+    docs = docs.withColumn("doc_key", F.concat_ws("|", "id", F.unix_micros("retrieved_at").cast("string")))
+    toks = with_tokens(docs, "body", "tokens").select("doc_key", "id", "retrieved_at", "tokens")
+    out = clusters(toks.select("doc_key", "tokens"), "doc_key", "tokens")
+    keys = toks.select("doc_key", "id", "retrieved_at")
+    return out.join(keys, "doc_key").select("id", "retrieved_at", F.col("cluster").alias("cluster_key"),
+                                            "cluster_size")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their names; the tests compare each job with its
+# statement. Java regular-expression rules of the text filters are spelled out
+# for RE2: '.' stops at every line terminator, '\s' is ASCII white space and
+# '$' also matches before one final line terminator.
+
+SQL_DOT = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+SQL_WS = r"[ \t\n\x0B\f\r]"
+SQL_END = r"(?:\r\n|[\n\r\x{85}\x{2028}\x{2029}])?$"
+QUOTE_RE2 = rf"^{SQL_WS}*&gt(?:{SQL_WS}{SQL_DOT}*)?{SQL_END}"
+SARCASM_RE2 = rf"^(?:{SQL_DOT}*{SQL_WS})?/s(?:{SQL_WS}{SQL_DOT}*)?{SQL_END}"
+SQL_DAY = "CAST(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS VARCHAR)"
+SQL_UNIT = "(CAST(CAST(('0x' || substr(md5({x}), 1, 8)) AS UBIGINT) AS DOUBLE) / 4294967296.0::DOUBLE)"
+SQL_STATES = ", ".join("'" + s + "'" for s in __import__("stancekit.functions.scalar", fromlist=["US_STATES"]).US_STATES)
+SQL_LABELS_LONG = """(SELECT Input_id, 'dem' AS target, labeldem AS label_value FROM sentiment_labels
+  UNION ALL SELECT Input_id, 'gop', labelgop FROM sentiment_labels
+  UNION ALL SELECT Input_id, 'djt', labeldjt FROM sentiment_labels)"""
+SQL_KEPT = f"body IS NOT NULL AND NOT regexp_matches(body, '{QUOTE_RE2}') AND NOT regexp_matches(body, '{SARCASM_RE2}')"
+
+LATEST_COMMENT_VERSIONS_SQL = """
+SELECT id, body, link_id, created_utc, author, author_flair_text, score, subreddit, controversiality, gilded,
+       edited, retrieved_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_at DESC) AS rn FROM comments) WHERE rn = 1
+"""
+
+LATEST_SUBMISSION_VERSIONS_SQL = """
+SELECT id, title, score, created_utc, author, num_comments, domain, subreddit, retrieved_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_at DESC) AS rn FROM submissions) WHERE rn = 1
+"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+SELECT target, label_value, count(*) AS rows,
+       CASE WHEN label_value = '1' THEN 'positive' WHEN label_value = '-1' THEN 'negative' ELSE 'neither' END AS class
+FROM {SQL_LABELS_LONG} GROUP BY target, label_value
+"""
+
+LABEL_CONFLICTS_SQL = f"""
+SELECT Input_id, target, count(*) AS label_rows,
+       count(DISTINCT label_value) + max(CASE WHEN label_value IS NULL THEN 1 ELSE 0 END) AS distinct_values
+FROM {SQL_LABELS_LONG} GROUP BY Input_id, target
+HAVING count(*) >= 2 AND count(DISTINCT label_value) + max(CASE WHEN label_value IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+ORPHAN_COMMENTS_SQL = """
+SELECT link_id, count(*) AS comment_rows, count(DISTINCT id) AS distinct_ids FROM comments c
+WHERE link_id IS NULL OR NOT EXISTS (SELECT 1 FROM submissions s WHERE s.id = substr(c.link_id, 4))
+GROUP BY link_id
+"""
+
+THREAD_ACTIVITY_SUMMARY_SQL = """
+SELECT link_id, count(*) AS comment_rows, count(DISTINCT id) AS distinct_ids, count(DISTINCT author) AS distinct_authors,
+       min(created_utc) AS first_created, max(created_utc) AS last_created
+FROM comments GROUP BY link_id
+"""
+
+REPEATED_BODIES_SQL = """
+SELECT body, count(DISTINCT id) AS distinct_ids, count(*) AS comment_rows FROM comments
+WHERE body IS NOT NULL GROUP BY body HAVING count(DISTINCT id) >= 2
+"""
+
+UNMATCHED_FLAIRS_SQL = f"""
+WITH f AS (SELECT author_flair_text, count(*) AS comment_rows FROM comments
+           WHERE author_flair_text IS NOT NULL AND author_flair_text NOT IN ({SQL_STATES}) GROUP BY author_flair_text),
+s AS (SELECT unnest([{SQL_STATES}]) AS near_state)
+SELECT f.author_flair_text, f.comment_rows, s.near_state FROM f LEFT JOIN s
+ON translate(trim(f.author_flair_text, ' ' || chr(9)), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+   = translate(s.near_state, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+"""
+
+FLAG_QUOTES_AND_SARCASM_SQL = f"""
+SELECT DISTINCT id, retrieved_at,
+       CASE WHEN body IS NULL THEN NULL ELSE regexp_matches(body, '{QUOTE_RE2}') END AS is_quote,
+       CASE WHEN body IS NULL THEN NULL ELSE regexp_matches(body, '{SARCASM_RE2}') END AS is_sarcasm
+FROM comments
+"""
+
+QUOTE_SARCASM_DAILY_SHARE_SQL = f"""
+WITH f AS (SELECT {SQL_DAY} AS date, regexp_matches(body, '{QUOTE_RE2}') AS q,
+                  regexp_matches(body, '{SARCASM_RE2}') AS s FROM comments WHERE body IS NOT NULL)
+SELECT date, count(*) AS comment_rows, sum(CASE WHEN q THEN 1 ELSE 0 END) AS quote_rows,
+       sum(CASE WHEN s THEN 1 ELSE 0 END) AS sarcasm_rows, sum(CASE WHEN q OR s THEN 1 ELSE 0 END) AS dropped_rows
+FROM f GROUP BY date
+"""
+
+CORPUS_ROW_COUNTS_SQL = f"""
+WITH k AS (SELECT * FROM comments WHERE {SQL_KEPT}),
+m AS (SELECT id AS sid, count(*) AS copies FROM submissions GROUP BY id)
+SELECT (SELECT count(*) FROM comments) AS comment_rows,
+       (SELECT count(*) FROM k) AS kept_rows,
+       (SELECT coalesce(sum(m.copies), 0) FROM k JOIN m ON substr(k.link_id, 4) = m.sid) AS corpus_rows,
+       (SELECT count(*) FROM k LEFT JOIN m ON substr(k.link_id, 4) = m.sid WHERE m.sid IS NULL) AS unmatched_rows
+"""
+
+VALIDATE_COMMENT_RECORDS_SQL = """
+WITH c AS (SELECT *, regexp_full_match(coalesce(link_id, ''), 't3_[0-9a-z]+') AS ok FROM comments),
+d AS (SELECT DISTINCT * FROM comments),
+v AS (SELECT id, count(*) AS n FROM d GROUP BY id)
+SELECT 'null_body' AS rule, count(*) FILTER (WHERE body IS NULL) AS rows FROM c
+UNION ALL SELECT 'removed_body', count(*) FILTER (WHERE body IN ('[deleted]', '[removed]')) FROM c
+UNION ALL SELECT 'blank_body', count(*) FILTER (WHERE regexp_full_match(body, '[ \t\r\n]*')) FROM c
+UNION ALL SELECT 'bad_link_id', count(*) FILTER (WHERE NOT ok) FROM c
+UNION ALL SELECT 'missing_thread', count(*) FILTER (
+  WHERE ok AND NOT EXISTS (SELECT 1 FROM submissions s WHERE s.id = substr(c.link_id, 4))) FROM c
+UNION ALL SELECT 'null_score', count(*) FILTER (WHERE score IS NULL) FROM c
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM comments) - (SELECT count(*) FROM d)
+UNION ALL SELECT 'repeated_id', (SELECT count(*) FROM v WHERE n >= 2)
+"""
+
+SAMPLE_COMMENTS_SQL = f"""
+SELECT c.id, c.created_utc, c.author_flair_text, c.score AS comment_score, s.id AS submission_id, s.title,
+       s.score AS submission_score
+FROM comments c JOIN submissions s ON substr(c.link_id, 4) = s.id
+WHERE {SQL_KEPT.replace('body', 'c.body')} AND {SQL_UNIT.format(x="'sample:' || c.id")} < 0.02::DOUBLE
+"""
+
+EXTRACT_COMMENT_BODIES_SQL = """
+SELECT source_file, line_no,
+       CASE WHEN json_type(line, '$.body') = 'VARCHAR' THEN json_extract_string(line, '$.body') END AS body
+FROM comment_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+SQL_LINE_REASON = """
+CASE WHEN regexp_full_match(line, '[ \t\n\x0B\f\r]*') THEN 'blank'
+     WHEN NOT json_valid(line) OR json_type(line) <> 'OBJECT' THEN 'unparsable'
+     WHEN coalesce(json_type(line, '$.id'), '') <> 'VARCHAR' THEN 'missing_id'
+     WHEN coalesce(json_type(line, '$.score'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+       OR coalesce(json_type(line, '$.created_utc'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+       OR coalesce(json_type(line, '$.retrieved_on'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT') THEN 'bad_type'
+END
+"""
+
+
+def _sql_str(f: str) -> str:
+    return f"CASE WHEN json_type(line, '$.{f}') = 'VARCHAR' THEN json_extract_string(line, '$.{f}') END AS {f}"
+
+
+def _sql_int(f: str, out: str | None = None) -> str:
+    return (f"CASE WHEN json_type(line, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(line, '$.{f}') AS BIGINT) END AS {out or f}")
+
+
+INGEST_COMMENT_LINES_SQL = f"""
+WITH r AS (SELECT *, {SQL_LINE_REASON} AS reason FROM comment_lines)
+SELECT source_file, line_no, {_sql_str('id')}, {_sql_str('body')}, {_sql_str('link_id')}, {_sql_int('created_utc')},
+       {_sql_str('author')}, {_sql_str('author_flair_text')}, {_sql_int('score')}, {_sql_str('subreddit')},
+       {_sql_int('retrieved_on')}, {_sql_int('edited', 'edited_utc')}
+FROM r WHERE reason IS NULL OR reason = 'bad_type'
+"""
+
+QUARANTINE_MALFORMED_LINES_SQL = f"""
+SELECT source_file, line_no, reason FROM (SELECT *, {SQL_LINE_REASON} AS reason FROM comment_lines)
+WHERE reason IS NOT NULL
+"""
+
+UPSERT_COMMENT_LINES_SQL = f"""
+WITH stored AS ({LATEST_COMMENT_VERSIONS_SQL}),
+lines AS ({INGEST_COMMENT_LINES_SQL}),
+inc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, source_file DESC,
+                                                    line_no DESC) AS rn
+                       FROM lines WHERE retrieved_on IS NOT NULL) WHERE rn = 1),
+j AS (SELECT coalesce(s.id, i.id) AS id, s.body AS s_body, s.link_id AS s_link_id, s.created_utc AS s_created_utc,
+             s.author AS s_author, s.author_flair_text AS s_flair, s.score AS s_score, s.subreddit AS s_subreddit,
+             s.edited AS s_edited, s.retrieved_at AS s_retrieved_at, i.*,
+             (i.id IS NOT NULL AND (s.id IS NULL OR i.retrieved_on * 1000000 >= epoch_us(s.retrieved_at))) AS take_in
+      FROM stored s FULL OUTER JOIN inc i ON s.id = i.id)
+SELECT id,
+       CASE WHEN take_in THEN body ELSE s_body END AS body,
+       CASE WHEN take_in THEN link_id ELSE s_link_id END AS link_id,
+       CASE WHEN take_in THEN created_utc ELSE s_created_utc END AS created_utc,
+       CASE WHEN take_in THEN author ELSE s_author END AS author,
+       CASE WHEN take_in THEN author_flair_text ELSE s_flair END AS author_flair_text,
+       CASE WHEN take_in THEN score ELSE s_score END AS score,
+       CASE WHEN take_in THEN subreddit ELSE s_subreddit END AS subreddit,
+       CASE WHEN take_in THEN edited_utc ELSE s_edited END AS edited,
+       CASE WHEN take_in THEN make_timestamp(retrieved_on * 1000000) ELSE s_retrieved_at END AS retrieved_at,
+       CASE WHEN take_in THEN 'lines' ELSE 'table' END AS source
+FROM j
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH ids AS (SELECT DISTINCT l.Input_id AS comment_id FROM comments c JOIN sentiment_labels l ON c.id = l.Input_id
+             WHERE c.body IS NOT NULL),
+cls AS (SELECT unnest(['positive', 'negative']) AS classifier)
+SELECT comment_id, classifier,
+       CASE WHEN {SQL_UNIT.format(x="'split-' || classifier || ':' || comment_id")} < 0.5::DOUBLE
+            THEN 'train' ELSE 'test' END AS split
+FROM ids, cls
+"""
+
+APPROX_COMMENT_SCORE_QUANTILES_SQL = f"""
+SELECT {SQL_DAY} AS date, count(*) AS n FROM comments WHERE score IS NOT NULL GROUP BY date
+"""
+
+ORACLE_SQL = {
+    "latest_comment_versions": LATEST_COMMENT_VERSIONS_SQL,
+    "latest_submission_versions": LATEST_SUBMISSION_VERSIONS_SQL,
+    "label_distribution": LABEL_DISTRIBUTION_SQL,
+    "label_conflicts": LABEL_CONFLICTS_SQL,
+    "orphan_comments": ORPHAN_COMMENTS_SQL,
+    "thread_activity_summary": THREAD_ACTIVITY_SUMMARY_SQL,
+    "repeated_bodies": REPEATED_BODIES_SQL,
+    "unmatched_flairs": UNMATCHED_FLAIRS_SQL,
+    "flag_quotes_and_sarcasm": FLAG_QUOTES_AND_SARCASM_SQL,
+    "quote_sarcasm_daily_share": QUOTE_SARCASM_DAILY_SHARE_SQL,
+    "corpus_row_counts": CORPUS_ROW_COUNTS_SQL,
+    "validate_comment_records": VALIDATE_COMMENT_RECORDS_SQL,
+    "sample_comments": SAMPLE_COMMENTS_SQL,
+    "extract_comment_bodies": EXTRACT_COMMENT_BODIES_SQL,
+    "ingest_comment_lines": INGEST_COMMENT_LINES_SQL,
+    "streaming_ingest_comment_lines": INGEST_COMMENT_LINES_SQL,
+    "quarantine_malformed_lines": QUARANTINE_MALFORMED_LINES_SQL,
+    "upsert_comment_lines": UPSERT_COMMENT_LINES_SQL,
+    "streaming_latest_versions": LATEST_COMMENT_VERSIONS_SQL,
+    "train_test_split": TRAIN_TEST_SPLIT_SQL,
+}
