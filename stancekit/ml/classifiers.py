@@ -22,6 +22,7 @@ from stancekit.operators.sampling import fold_column
 DEFAULT_GRID = [1.0]
 DEFAULT_FOLDS = 5
 DEFAULT_MAX_ITER = 10
+ROWS_PER_PARTITION = 20000
 
 
 class OneClassFoldError(ValueError):
@@ -91,8 +92,14 @@ def cross_validate(train: DataFrame, label: str, prefix: str, grid: list[float]
     Ties in mean AUC go to the larger regularisation (the simpler model).
     """
     grid = sorted(grid or DEFAULT_GRID)
-    data = assign_folds(train, label, folds, salt=fold_salt or f"fold-{prefix}").select("features", label, "fold").persist()
+    data = assign_folds(train, label, folds, salt=fold_salt or f"fold-{prefix}").select("features", label, "fold")
     n = data.count()
+    # Size the cached vectors to about ROWS_PER_PARTITION rows per task: small
+    # label sets then run each iteration in a few tasks, large ones keep their
+    # parallelism (the partition count is never raised).
+    parts = max(1, min(data.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
+    data = data.coalesce(parts).persist()
+    data.count()
     lr = logistic(label, prefix, grid[0], max_iter)
     params = ParamGridBuilder().addGrid(lr.regParam, grid).build()
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=f"{prefix}_raw",

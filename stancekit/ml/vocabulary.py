@@ -28,17 +28,22 @@ def term_statistics(docs: DataFrame, terms: str = "terms") -> DataFrame:
     Both come from one shuffle: every row contributes its terms (counted as
     occurrences) and its distinct terms (counted as documents), tagged, into a
     single grouped sum.
+
+    ``explode_outer`` plus a NULL filter on the generated column is used on
+    purpose: a plain ``explode`` makes the optimizer infer a not-NULL filter
+    on the input array and push it below the projections, which would copy
+    the whole tokeniser expression into that filter and run it again.
     """
-    d = docs.select(F.col(terms).alias("__t")).filter(F.col("__t").isNotNull())
+    d = docs.select(F.col(terms).alias("__t"))
     tagged = d.select(
-        F.explode(
+        F.explode_outer(
             F.concat(
                 F.transform("__t", lambda t: F.struct(t.alias("term"), F.lit(0).alias("doc"), F.lit(1).alias("occ"))),
                 F.transform(F.array_distinct("__t"),
                             lambda t: F.struct(t.alias("term"), F.lit(1).alias("doc"), F.lit(0).alias("occ"))),
             )
         ).alias("e")
-    )
+    ).filter(F.col("e").isNotNull())
     return tagged.groupBy(F.col("e.term").alias("term")).agg(
         F.sum("e.doc").cast("bigint").alias("doc_count"),
         F.sum("e.occ").cast("bigint").alias("occurrences"),
@@ -92,6 +97,6 @@ def presence_pairs(docs: DataFrame, vocab: DataFrame, keys: list[str], terms: st
     The vocabulary side is capped at ``max_size`` rows, a proven bound, so it
     is broadcast; the documents are never densified.
     """
-    d = docs.filter(F.col(terms).isNotNull()).select(*keys, F.explode(F.array_distinct(terms)).alias("term"))
+    d = docs.select(*keys, F.explode_outer(F.array_distinct(terms)).alias("term")).filter(F.col("term").isNotNull())
     v = F.broadcast(vocab.select("term", "term_index"))
     return d.join(v, "term", "inner").select(*keys, "term_index", F.lit(1.0).alias("value"))

@@ -54,7 +54,7 @@ def approx_top_terms(docs: DataFrame, k: int = 100, terms: str = "terms", per_ta
     a dropped term undercounts by at most that task's rows / (per_task + 1),
     so every estimate is within total / (per_task + 1) below the true count.
     """
-    d = docs.select(F.filter(terms, lambda t: ~t.isin(*exclude)).alias("t")).filter(F.col("t").isNotNull())
+    d = docs.select(F.filter(terms, lambda t: ~t.isin(*exclude)).alias("t"))
 
     def local_top(batches):
         # Exact term counts of one task, cut to its per_task most frequent terms.

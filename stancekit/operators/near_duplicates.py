@@ -31,7 +31,7 @@ def signatures(docs: DataFrame, key: str, shingle_col: str, hashes: int = 32) ->
     sig = F.array(*[
         F.array_min(F.transform(shingle_col, lambda s, i=i: F.xxhash64(F.lit(i), s))) for i in range(hashes)
     ])
-    return docs.filter(F.size(shingle_col) > 0).select(key, sig.alias("sig"))
+    return docs.select(key, F.when(F.size(shingle_col) > 0, sig).alias("sig"))
 
 
 def candidate_edges(sigs: DataFrame, key: str, hashes: int = 32, bands: int = 8) -> DataFrame:
@@ -80,7 +80,7 @@ def near_duplicate_clusters(docs: DataFrame, key: str, toks: str, hashes: int =
                             threshold: float = 0.8) -> DataFrame:
     """(key, cluster, cluster_size) for documents in clusters of two or more."""
     sh = docs.select(key, shingles(toks).alias("__sh"))
-    sigs = signatures(sh, key, "__sh", hashes).checkpoint()
+    sigs = signatures(sh, key, "__sh", hashes).checkpoint().filter(F.col("sig").isNotNull())
     edges = verified_edges(candidate_edges(sigs, key, hashes, bands), sigs, key, threshold)
     comps = connected_components(edges, key)
     sizes = comps.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,11 +106,17 @@ def train_pair(ws: Workspace, training: DataFrame, vocab_terms: list[str], label
     """
     vec = vectorizer(vocab_terms)
     feats = vec.transform(training)
-    trained = []
-    summary = []
-    for name, label in labels.items():
+
+    def fit_one(name: str, label: str):
         half = feats.filter(split_column("comment_id", name) == F.lit("train"))
-        tc = cross_validate(half, label, name, grid, folds, max_iter)
+        return cross_validate(half, label, name, grid, folds, max_iter)
+
+    # The classifiers are independent; fitting them from concurrent driver
+    # threads lets their small per-iteration jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, len(labels))) as pool:
+        fitted = list(pool.map(lambda kv: fit_one(*kv), labels.items()))
+    trained, summary = [], []
+    for (name, _), tc in zip(labels.items(), fitted):
         prob_col, flag_col = (outputs or {}).get(name, (f"p_{name}", name))
         trained.append(({"prefix": name, "probability": prob_col, "flag": flag_col,
                          "threshold": (thresholds or {}).get(name, 0.5)}, tc.model))

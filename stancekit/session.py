@@ -34,8 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     base = tempfile.mkdtemp(prefix="stancekit-checkpoints-")
     spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set("spark.checkpoint.dir", base)
-    return base
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
