@@ -74,3 +74,12 @@ def test_score_bucket(spark):
     got = [r[0] for r in df.select(score_bucket("s")).collect()]
     want = [0, 1, 2, 2, 3, -1, -2, -2, 10, 11, None, 63, -64]
     assert got == want
+
+
+def test_opt_in_quote_entities_and_multiline(spark):
+    df = spark.createDataFrame([("&gt; quoted",), ("> quoted",), ("a\nb /s",), ("first\n&gt quoted",)], "body string")
+    got = df.select(is_quote("body", any_entity=True).alias("q"), is_sarcasm("body", multiline=True).alias("s"),
+                    is_quote("body", multiline=True).alias("qm")).collect()
+    assert [r["q"] for r in got] == [True, True, False, False]
+    assert [r["s"] for r in got] == [False, False, True, False]
+    assert [r["qm"] for r in got] == [False, False, False, True]

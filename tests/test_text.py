@@ -87,3 +87,16 @@ def test_long_document_is_linear(spark, n):
     df = spark.createDataFrame([(body,)], "body string")
     r = with_terms(df).select(F.size("terms").alias("n")).collect()[0]
     assert r["n"] > n
+
+
+def test_opt_in_url_stops_at_space(spark):
+    df = spark.createDataFrame([("see https://ex.com/a for more, ok",)], "body string")
+    default = clean_text(df).collect()[0]["parsed"]
+    stopped = clean_text(df, stop_urls_at_space=True).collect()[0]["parsed"]
+    assert default == "see , ok" and stopped == "see for more , ok"
+
+
+def test_opt_in_unicode_core(spark):
+    df = spark.createDataFrame([("Café über",)], "body string")
+    assert clean_text(df).collect()[0]["parsed"] == "caf é ü ber"
+    assert clean_text(df, unicode_core=True).collect()[0]["parsed"] == "café über"
