@@ -54,19 +54,19 @@ def thread_activity_summary(comments: DataFrame) -> DataFrame:
 def repeated_bodies(comments: DataFrame, min_ids: int = 2) -> DataFrame:
     """Exact body texts found under two or more distinct comment ids.
 
-    Bodies are grouped by their SHA-256 digest, so long texts are never
-    compared as grouping keys; the text itself rides along once per
-    (digest, id) pair.
+    Counting runs on SHA-256 digests of the bodies, so the shuffles carry
+    32-byte keys instead of texts of up to tens of kilobytes; the text is
+    fetched afterwards only for the digests that qualify.
     """
-    c = comments.filter(F.col("body").isNotNull()).select(
-        "id", "body", F.sha2("body", 256).alias("__digest"))
-    per_id = c.groupBy("__digest", "id").agg(F.count(F.lit(1)).alias("rows"), F.first("body").alias("body"))
+    c = comments.filter(F.col("body").isNotNull()).select("id", "body", F.sha2("body", 256).alias("__digest"))
+    per_id = c.groupBy("__digest", "id").agg(F.count(F.lit(1)).alias("rows"))
     per_body = per_id.groupBy("__digest").agg(
         F.count(F.lit(1)).alias("distinct_ids"),
         F.sum("rows").cast("bigint").alias("comment_rows"),
-        F.first("body").alias("body"),
-    )
-    return per_body.filter(F.col("distinct_ids") >= min_ids).select("body", "distinct_ids", "comment_rows")
+    ).filter(F.col("distinct_ids") >= min_ids)
+    texts = c.select("__digest", "body").join(per_body.select("__digest"), "__digest", "left_semi") \
+        .groupBy("__digest").agg(F.first("body").alias("body"))
+    return per_body.join(texts, "__digest").select("body", "distinct_ids", "comment_rows")
 
 
 def unmatched_flairs(comments: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -98,7 +98,8 @@ def validate_comment_records(comments: DataFrame, submissions: DataFrame) -> Dat
     """Rows breaking each basic rule, zero counts included, in one row per rule.
 
     Row-level rules are counted in one aggregate over the comments; the
-    repeat rules group identical rows once and then count per id.
+    repeat rules group rows by id and a SHA-256 digest of the whole row, so
+    the shuffle moves digests rather than full rows with their bodies.
     """
     body = F.col("body")
     well_formed = F.col("link_id").rlike(r"^t3_[0-9a-z]+\z")
@@ -113,7 +114,8 @@ def validate_comment_records(comments: DataFrame, submissions: DataFrame) -> Dat
         F.sum((F.coalesce(well_formed, F.lit(False)) & F.col("__known").isNull()).cast("long")).alias("missing_thread"),
         F.sum(F.col("score").isNull().cast("long")).alias("null_score"),
     )
-    copies = comments.groupBy(*comments.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    row_digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in comments.columns])), 256)
+    copies = comments.groupBy("id", row_digest.alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
     per_id = copies.groupBy("id").agg(
         F.count(F.lit(1)).alias("versions"), F.sum(F.col("__copies") - 1).alias("extra"))
     rep = per_id.agg(

@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from stancekit.functions.scalar import key_unit
 
 
-def sample_by_key(df: DataFrame, key: str = "id", fraction: float = 0.02, salt: str = "sample") -> DataFrame:
-    """Keep rows whose ``u(salt:key)`` is below ``fraction``; 1.0 keeps everything."""
+def sample_by_key(df: DataFrame, key: str | None = "id", fraction: float = 0.02, salt: str = "sample",
+                  seed: int = 42) -> DataFrame:
+    """Keep rows whose ``u(salt:key)`` is below ``fraction``; 1.0 keeps everything.
+
+    Without a key column, Spark's seeded Bernoulli sample is used; it is
+    repeatable only for the same input partitioning.
+    """
     if fraction >= 1.0:
         return df
+    if key is None:
+        return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
     return df.filter(key_unit(F.col(key), salt) < F.lit(float(fraction)))
 
 
@@ -32,8 +39,14 @@ def split_column(key: str, classifier: str, train_weight: float = 0.5):
         .otherwise(F.lit("test"))
 
 
-def train_test_split(df: DataFrame, key: str, classifier: str, train_weight: float = 0.5):
-    """The (train, test) halves of ``df`` for one classifier."""
+def train_test_split(df: DataFrame, key: str | None, classifier: str, train_weight: float = 0.5, seed: int = 42):
+    """The (train, test) halves of ``df`` for one classifier.
+
+    Without a key column, Spark's seeded ``randomSplit`` is used.
+    """
+    if key is None:
+        train, test = df.randomSplit([train_weight, 1.0 - train_weight], seed)
+        return train, test
     u = key_unit(F.col(key), split_salt(classifier))
     return df.filter(u < F.lit(float(train_weight))), df.filter(u >= F.lit(float(train_weight)))
 

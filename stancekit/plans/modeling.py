@@ -332,3 +332,39 @@ def multi_target_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_summary(model: SentimentModel) -> str:
     return json.dumps(model.spec["summary"])
+
+
+# ---------------------------------------------------------------- model reports
+
+def daily_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: scored corpus rows, mean model probabilities and flagged rows.
+
+    Watching the mean probabilities next to the flag rates shows drift of the
+    model's scores across the span, not only of the thresholded shares.
+    """
+    from stancekit.functions.scalar import epoch_day
+
+    scored = score_full_corpus(spark, tables_dir)
+    return scored.groupBy(epoch_day("created_utc").alias("date")).agg(
+        F.count(F.lit(1)).alias("comment_rows"),
+        F.avg("p_pos").alias("mean_p_pos"), F.avg("p_neg").alias("mean_p_neg"),
+        F.sum("pos").cast("bigint").alias("pos_rows"), F.sum("neg").cast("bigint").alias("neg_rows"),
+    )
+
+
+def thread_title_vs_comments(spark: SparkSession, tables_dir: str, more_than: int = 10) -> DataFrame:
+    """Per thread version: the title's own flags next to its comments' positive and negative rates.
+
+    Comment rates come from the model-scored corpus (threads with more than
+    ``more_than`` rows); titles are scored by the same model. Both sides are
+    aggregated or one row per thread version before the join.
+    """
+    titles = title_sentiment_scores(spark, tables_dir).select(
+        F.col("id").alias("submission_id"), "retrieved_at", F.col("p_pos").alias("title_p_pos"),
+        F.col("p_neg").alias("title_p_neg"), F.col("pos").alias("title_pos"), F.col("neg").alias("title_neg"))
+    rates_ = score_full_corpus(spark, tables_dir).groupBy("submission_id").agg(
+        F.count(F.lit(1)).alias("comment_rows"), F.avg("pos").alias("pos_pct"), F.avg("neg").alias("neg_pct"))
+    rates_ = rates_.filter(F.col("comment_rows") > F.lit(more_than))
+    return titles.join(rates_, "submission_id").select(
+        "submission_id", "retrieved_at", "title_p_pos", "title_p_neg", "title_pos", "title_neg",
+        "comment_rows", "pos_pct", "neg_pct")
