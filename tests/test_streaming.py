@@ -55,3 +55,46 @@ def test_daily_stream_equals_batch_after_restart(spark, tmp_out):
         d = dt.datetime.fromtimestamp(r[3], dt.timezone.utc).strftime("%Y-%m-%d")
         pos.setdefault(d, []).append(r[6] % 2)
     assert got == {d: (sum(v) / len(v), 0.0) for d, v in pos.items()}
+
+
+def test_line_ingest_stream_is_exactly_once_across_restarts(spark, tmp_out):
+    from stancekit.sources import lines as raw_lines
+
+    landing, out = tmp_out + "/landing", tmp_out + "/out"
+    # Made-up raw dump lines for the test, one deliberately truncated.
+    first = [("d1", i, '{"id": "a%d", "score": %d}' % (i, i)) for i in range(5)] + [("d1", 5, '{"id": "x", ')]
+    second = [("d2", i, '{"id": "b%d", "score": "%d"}' % (i, i)) for i in range(4)]
+    schema = "source_file string, line_no long, line string"
+    spark.createDataFrame(first, schema).repartition(1).write.mode("append").parquet(landing)
+    s = spark.read.parquet(landing).schema
+    jobs.ingest_lines_stream(spark, landing, out, s, max_files=1)
+    spark.createDataFrame(second, schema).repartition(1).write.mode("append").parquet(landing)
+    jobs.ingest_lines_stream(spark, landing, out, s, max_files=1)
+    rows, quarantine = jobs.ingest_lines_stream(spark, landing, out, s, max_files=1)
+    batch = raw_lines.parse_lines(spark.createDataFrame(first + second, schema))
+    assert sorted(tuple(r) for r in rows.collect()) == sorted(tuple(r) for r in raw_lines.typed_rows(batch).collect())
+    assert sorted(tuple(r) for r in quarantine.collect()) == \
+        sorted(tuple(r) for r in raw_lines.quarantine_rows(batch).collect())
+
+
+def test_scoring_stream_matches_batch_scoring(spark, tmp_out):
+    from stancekit.ml.model import SentimentModel, fixed_logistic_model
+    from stancekit.ml.vocabulary import vectorizer
+    from stancekit.operators.corpus import scoring_corpus
+
+    landing, out = tmp_out + "/landing", tmp_out + "/out"
+    subs = spark.createDataFrame([("s1", "T", 3)], "id string, title string, score long")
+    _land(spark, landing, _rows(12))
+    schema = spark.read.parquet(landing).schema
+    terms = ["body", "1", "body_1"]
+    lr = fixed_logistic_model(spark, [0.3, -0.2, 1.0], -0.4, "positive")
+    lr2 = fixed_logistic_model(spark, [-0.3, 0.2, 0.5], -0.1, "negative")
+    model = SentimentModel.build(vectorizer(terms), [
+        ({"prefix": "positive", "probability": "p_pos", "flag": "pos", "threshold": 0.2}, lr),
+        ({"prefix": "negative", "probability": "p_neg", "flag": "neg", "threshold": 0.25}, lr2)])
+    jobs.score_stream(spark, landing, schema, subs, model, out, max_files=1)
+    _land(spark, landing, _rows(12, start=12))
+    got = jobs.score_stream(spark, landing, schema, subs, model, out, max_files=1)
+    want = model.score_terms(scoring_corpus(spark.createDataFrame(_rows(24), SCHEMA), subs))
+    cols = ["id", "created_utc", "comment_score", "p_pos", "p_neg", "pos", "neg"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
