@@ -167,37 +167,55 @@ def thread_activity_stream(spark: SparkSession, landing: str, schema: StructType
 
 # ---------------------------------------------------------------- latest versions
 
+COMPACT_EVERY = 16
+
+
 def _snapshots(spark: SparkSession, root: str) -> dict[int, str]:
-    return _committed_batches(spark, root)
+    return _committed_batches(spark, f"{root}/snapshots")
+
+
+def current_versions(spark: SparkSession, root: str, columns: list[str] = COMMENT_COLUMNS,
+                     upto: int | None = None) -> DataFrame | None:
+    """The keyed table: latest row per id over the newest snapshot and the deltas after it."""
+    snaps = {b: p for b, p in _snapshots(spark, root).items() if upto is None or b <= upto}
+    base = max(snaps) if snaps else -1
+    deltas = [p for b, p in _committed_batches(spark, f"{root}/deltas").items()
+              if b > base and (upto is None or b <= upto)]
+    paths = ([snaps[base]] if snaps else []) + deltas
+    if not paths:
+        return None
+    rows = spark.read.parquet(*paths).select(*columns)
+    return latest_versions(rows, "id", "retrieved_at", columns)
 
 
 def merge_versions_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one batch into the keyed table: a row replaces the stored one only when newer.
+    """Merge one batch into the keyed table by id; a row wins only with a later ``retrieved_at``.
 
-    Each batch writes a new snapshot of the table under its batch id; a batch
-    whose snapshot already committed is skipped, so replays change nothing.
+    The batch writes only its own latest row per id, as a delta under its
+    batch id (a replayed batch finds its delta committed and is skipped), so
+    a batch costs time in proportion to its own size. Every
+    ``COMPACT_EVERY`` batches the snapshot and deltas are folded into a new
+    snapshot, which bounds the work of reading the table.
     """
     spark = batch.sparkSession
-    snaps = _snapshots(spark, root)
-    if batch_id in snaps:
-        return
-    prior = [b for b in snaps if b < batch_id]
-    incoming = latest_versions(batch.select(*COMMENT_COLUMNS), "id", "retrieved_at", COMMENT_COLUMNS)
-    if prior:
-        current = spark.read.parquet(snaps[max(prior)])
-        incoming = latest_versions(current.unionByName(incoming), "id", "retrieved_at", COMMENT_COLUMNS)
-    incoming.write.parquet(_batch_dir(root, batch_id))
+    if batch_id not in _committed_batches(spark, f"{root}/deltas"):
+        delta = latest_versions(batch.select(*COMMENT_COLUMNS), "id", "retrieved_at", COMMENT_COLUMNS)
+        delta.write.parquet(_batch_dir(f"{root}/deltas", batch_id))
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1 and batch_id not in _snapshots(spark, root):
+        table = current_versions(spark, root, upto=batch_id)
+        if table is not None:
+            table.write.parquet(_batch_dir(f"{root}/snapshots", batch_id))
 
 
 def latest_versions_stream(spark: SparkSession, landing: str, schema: StructType, out_dir: str,
                            max_files: int | None = None) -> DataFrame:
     """Maintain the latest version of every comment as crawled versions stream in."""
-    root = f"{out_dir}/snapshots"
+    root = f"{out_dir}/table"
     s = stream_files(spark, landing, schema, max_files)
     w = s.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/merge") \
         .foreachBatch(lambda df, bid: merge_versions_batch(df, bid, root))
     run_available(w)
-    snaps = _snapshots(spark, root)
-    if not snaps:
+    table = current_versions(spark, root)
+    if table is None:
         return spark.createDataFrame([], schema).select(*COMMENT_COLUMNS)
-    return spark.read.parquet(snaps[max(snaps)])
+    return table

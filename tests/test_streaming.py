@@ -35,10 +35,22 @@ def test_latest_versions_stream_survives_restart_and_replay(spark, tmp_out):
     assert sorted(tuple(r) for r in got.select(*COMMENT_COLUMNS).collect()) == \
         sorted(tuple(r) for r in want.collect())
     batch = spark.createDataFrame(_rows(3), SCHEMA)
-    snaps = jobs._committed_batches(spark, out + "/snapshots")
-    last = max(snaps)
-    jobs.merge_versions_batch(batch, last, out + "/snapshots")
-    assert jobs._committed_batches(spark, out + "/snapshots") == snaps
+    deltas = jobs._committed_batches(spark, out + "/table/deltas")
+    last = max(deltas)
+    jobs.merge_versions_batch(batch, last, out + "/table")
+    assert jobs._committed_batches(spark, out + "/table/deltas") == deltas
+
+
+def test_compaction_keeps_the_latest_versions(spark, tmp_out):
+    root = tmp_out + "/table"
+    allrows = _rows(40)
+    for b in range(jobs.COMPACT_EVERY + 3):
+        part = [r for i, r in enumerate(allrows) if i % (jobs.COMPACT_EVERY + 3) == b]
+        jobs.merge_versions_batch(spark.createDataFrame(part, SCHEMA), b, root)
+    assert jobs._snapshots(spark, root)
+    got = jobs.current_versions(spark, root)
+    want = latest_comment_versions(spark.createDataFrame(allrows, SCHEMA))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
 def test_daily_stream_equals_batch_after_restart(spark, tmp_out):
