@@ -9,7 +9,6 @@ the workspace and reused by later jobs over the same inputs.
 
 from __future__ import annotations
 
-import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,7 +32,6 @@ from stancekit.plans.workspace import Workspace
 from stancekit.sources.files import materialize
 from stancekit.functions.text import with_terms
 
-CLASSIFIERS = [("positive", "p_pos", "pos", POSITIVE_THRESHOLD), ("negative", "p_neg", "neg", NEGATIVE_THRESHOLD)]
 SCORED_COLUMNS = [
     "id", "created_utc", "author_flair_text", "comment_score", "submission_id", "title", "submission_score",
     "p_pos", "p_neg", "pos", "neg",
@@ -91,10 +89,6 @@ def binary_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- training
 
-def _vectorised(ws: Workspace, training: DataFrame, terms: list[str]) -> DataFrame:
-    return vectorizer(terms).transform(training)
-
-
 def train_pair(ws: Workspace, training: DataFrame, vocab_terms: list[str], labels: dict[str, str],
                grid: list[float] | None = None, folds: int = DEFAULT_FOLDS,
                max_iter: int = DEFAULT_MAX_ITER, thresholds: dict[str, float] | None = None,
@@ -330,10 +324,6 @@ def multi_target_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "t.target", F.col("t.pos").cast("int").alias("pos"), F.col("t.neg").cast("int").alias("neg"))
 
 
-def model_summary(model: SentimentModel) -> str:
-    return json.dumps(model.spec["summary"])
-
-
 # ---------------------------------------------------------------- model reports
 
 def daily_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

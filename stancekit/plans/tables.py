@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancekit.functions.filters import is_quote, is_sarcasm
-from stancekit.functions.scalar import epoch_day
+from stancekit.functions.scalar import US_STATES, epoch_day
 from stancekit.functions.text import clean_text, with_terms
 from stancekit.ml.vocabulary import frequent_terms
 from stancekit.operators import corpus, quality, versions
@@ -205,7 +205,7 @@ QUOTE_RE2 = rf"^{SQL_WS}*&gt(?:{SQL_WS}{SQL_DOT}*)?{SQL_END}"
 SARCASM_RE2 = rf"^(?:{SQL_DOT}*{SQL_WS})?/s(?:{SQL_WS}{SQL_DOT}*)?{SQL_END}"
 SQL_DAY = "CAST(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS VARCHAR)"
 SQL_UNIT = "(CAST(CAST(('0x' || substr(md5({x}), 1, 8)) AS UBIGINT) AS DOUBLE) / 4294967296.0::DOUBLE)"
-SQL_STATES = ", ".join("'" + s + "'" for s in __import__("stancekit.functions.scalar", fromlist=["US_STATES"]).US_STATES)
+SQL_STATES = ", ".join("'" + s + "'" for s in US_STATES)
 SQL_LABELS_LONG = """(SELECT Input_id, 'dem' AS target, labeldem AS label_value FROM sentiment_labels
   UNION ALL SELECT Input_id, 'gop', labelgop FROM sentiment_labels
   UNION ALL SELECT Input_id, 'djt', labeldjt FROM sentiment_labels)"""

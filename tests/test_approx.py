@@ -1,7 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
-
 from stancekit.operators.approx import approx_distinct_per_day, approx_quantiles_per_day, approx_top_terms
 
 

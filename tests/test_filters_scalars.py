@@ -1,7 +1,5 @@
 import hashlib
 
-from pyspark.sql import functions as F
-
 from stancekit.functions.filters import is_quote, is_sarcasm, kept_by_text_filters
 from stancekit.functions.scalar import (
     above, epoch_day, gap_pct, key_unit, label_class, negative_label, positive_label, score_bucket, strip_prefix,

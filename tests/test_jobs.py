@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stancekit.plans import incremental
 from stancekit.plans.ingest import ingest_raw_inputs
 from stancekit.plans.report_run import sentiment_report_run
-from stancekit.sources.files import complete_version, read_report
+from stancekit.sources.files import complete_version
 from tests.conftest import data_root
 
 

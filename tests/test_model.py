@@ -2,7 +2,6 @@ import math
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from stancekit.ml.classifiers import OneClassFoldError, assign_folds, cross_validate, exact_auc
 from stancekit.ml.model import ModelMismatchError, SentimentModel, check_model, fixed_logistic_model, load_model

@@ -1,10 +1,9 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from stancekit.operators import charts, rates
-from stancekit.operators.corpus import attach_labels, orphan_comments, row_counts, scoring_corpus, training_set
+from stancekit.operators.corpus import orphan_comments, row_counts, scoring_corpus, training_set
 from stancekit.operators.versions import latest_versions, upsert_lines
 
 COMMENT_SCHEMA = "id string, body string, link_id string, created_utc long, author_flair_text string, score long"
