@@ -100,3 +100,18 @@ def test_opt_in_unicode_core(spark):
     df = spark.createDataFrame([("Café über",)], "body string")
     assert clean_text(df).collect()[0]["parsed"] == "caf é ü ber"
     assert clean_text(df, unicode_core=True).collect()[0]["parsed"] == "café über"
+
+
+def test_matches_brute_force_on_every_comment(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.01")
+    c = spark.read.parquet(folder + "/comments.parquet").select("id", "retrieved_at", "body") \
+        .dropDuplicates(["id", "retrieved_at"])
+    rows = clean_text(c, "body", keep=["id", "retrieved_at", "body"]).collect()
+    bad = [r["id"] for r in rows
+           if (None if r["parsed"] is None else (r["parsed"], r["unigrams"], r["bigrams"], r["trigrams"]))
+           != clean(r["body"])]
+    assert len(rows) > 1000 and bad == []
