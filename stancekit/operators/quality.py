@@ -130,3 +130,20 @@ def validate_comment_records(comments: DataFrame, submissions: DataFrame) -> Dat
         "stack(2, 'repeated_row', CAST(coalesce(repeated_row, 0) AS BIGINT), "
         "'repeated_id', CAST(coalesce(repeated_id, 0) AS BIGINT)) AS (rule, rows)")
     return a.unionByName(b)
+
+
+def author_state_consistency(comments: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Authors whose exact state flairs name two or more different states.
+
+    Such authors spread one person's comments over several rows of the state
+    report. NULL and ``[deleted]`` authors are left out; counts include
+    repeated rows.
+    """
+    names = names or US_STATES
+    a = comments.filter(F.col("author").isNotNull() & (F.col("author") != F.lit("[deleted]"))
+                        & F.col("author_flair_text").isin(*names))
+    per = a.groupBy("author").agg(
+        F.countDistinct("author_flair_text").alias("distinct_states"),
+        F.count(F.lit(1)).alias("state_rows"),
+    )
+    return per.filter(F.col("distinct_states") >= 2)

@@ -108,6 +108,11 @@ def unmatched_flairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmatched_flairs(Workspace(spark, tables_dir).table("comments"))
 
 
+def author_state_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors whose state flairs name two or more different states."""
+    return quality.author_state_consistency(Workspace(spark, tables_dir).table("comments"))
+
+
 def validate_comment_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     return quality.validate_comment_records(ws.table("comments"), ws.table("submissions"))
@@ -385,7 +390,14 @@ APPROX_COMMENT_SCORE_QUANTILES_SQL = f"""
 SELECT {SQL_DAY} AS date, count(*) AS n FROM comments WHERE score IS NOT NULL GROUP BY date
 """
 
+AUTHOR_STATE_CONSISTENCY_SQL = f"""
+SELECT author, count(DISTINCT author_flair_text) AS distinct_states, count(*) AS state_rows FROM comments
+WHERE author IS NOT NULL AND author <> '[deleted]' AND author_flair_text IN ({SQL_STATES})
+GROUP BY author HAVING count(DISTINCT author_flair_text) >= 2
+"""
+
 ORACLE_SQL = {
+    "author_state_consistency": AUTHOR_STATE_CONSISTENCY_SQL,
     "latest_comment_versions": LATEST_COMMENT_VERSIONS_SQL,
     "latest_submission_versions": LATEST_SUBMISSION_VERSIONS_SQL,
     "label_distribution": LABEL_DISTRIBUTION_SQL,
