@@ -42,3 +42,13 @@ def kept_by_text_filters(body) -> Column:
     """True for a non-NULL body that is neither a quote reply nor sarcastic."""
     b = _col(body)
     return b.isNotNull() & ~b.rlike(CORPUS_FILTER_PATTERN)
+
+
+# The same two patterns for DuckDB's RE2, used by reference SQL: '.' is spelled
+# as "not a line terminator", '\s' as ASCII white space, and '$' allows one
+# final line terminator, as in Java.
+SQL_DOT = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+SQL_WS = r"[ \t\n\x0B\f\r]"
+SQL_END = r"(?:\r\n|[\n\r\x{85}\x{2028}\x{2029}])?$"
+QUOTE_RE2 = rf"^{SQL_WS}*&gt(?:{SQL_WS}{SQL_DOT}*)?{SQL_END}"
+SARCASM_RE2 = rf"^(?:{SQL_DOT}*{SQL_WS})?/s(?:{SQL_WS}{SQL_DOT}*)?{SQL_END}"

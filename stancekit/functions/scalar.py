@@ -118,3 +118,9 @@ def score_bucket(col) -> Column:
         .otherwise(-bits)
         .cast("int")
     )
+
+
+# DuckDB forms of the key hash, the UTC day and the state list, used by reference SQL.
+SQL_UNIT = "(CAST(CAST(('0x' || substr(md5({x}), 1, 8)) AS UBIGINT) AS DOUBLE) / 4294967296.0::DOUBLE)"
+SQL_DAY = "CAST(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS VARCHAR)"
+SQL_STATES = ", ".join("'" + s + "'" for s in US_STATES)

@@ -207,3 +207,63 @@ def with_terms(df, text: str = "body", out: str = "terms", **opts):
     return staged.withColumn(out, terms_from_ngrams()).drop(
         "__tokens", "unigram_list", "bigram_list", "trigram_list"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same cleaning rules as a DuckDB (RE2) statement, for comparing the Spark
+# expressions with an independent engine. ``terms_sql(source, keys)`` returns
+# CTEs ending in ``<name>(keys..., body, toks, uni, bi, tri, terms)``. Before
+# lower-casing, 'İ' and a word-final 'Σ' are mapped the way Java and Python
+# lower-case them (DuckDB's lower differs on exactly these two).
+
+_RE2_WORD = r"\p{L}\p{N}_"
+_RE2_SPACE = r"\p{Z}\t-\r\x{1C}-\x{1F}\x{85}"
+LINK_RE2 = rf"\[([{_RE2_WORD}{_RE2_SPACE}.]+)\]\(https?://[{_RE2_WORD}{_RE2_SPACE}.\-#=/]+\)"
+URL_RE2 = rf"https?://[{_RE2_WORD}{_RE2_SPACE}.\-/]+"
+_CORE = "[a-z0-9#$%'']"
+_NOT_CORE = "[^a-z0-9#$%'']"
+_MARKS_SQL = "['.', '!', '?', ',', ';', ':']"
+
+
+def terms_sql(source: str, keys: list[str], name: str = "cleaned") -> str:
+    k = ", ".join(keys)
+    return f"""
+{name}_src AS (SELECT {k}, body FROM {source}),
+{name}_prep AS (
+  SELECT {k}, body,
+         lower(regexp_replace(replace(
+           regexp_replace(regexp_replace(replace(replace(body, chr(10), ' '), chr(9), ' '),
+                                         '{LINK_RE2}', '\\1', 'g'),
+                          '{URL_RE2}', ' ', 'g'),
+           'İ', 'i' || chr(775)), '(\\p{{L}})Σ([^\\p{{L}}]|$)', '\\1ς\\2', 'g')) AS s
+  FROM {name}_src),
+{name}_tok AS (
+  SELECT {k}, body,
+         list_filter(flatten(list_transform(list_filter(string_split(s, ' '), lambda w: w <> ''),
+           lambda w: CASE WHEN regexp_matches(w, '{_CORE}.*{_CORE}')
+             THEN list_concat(
+                    list_filter(string_split(regexp_extract(w, '^({_NOT_CORE}*)', 1), ''), lambda x: x <> ''),
+                    [regexp_extract(w, '{_CORE}.*{_CORE}')],
+                    list_filter(string_split(regexp_extract(w, '{_CORE}({_NOT_CORE}*)$', 1), ''), lambda x: x <> ''))
+             ELSE [w] END)),
+           lambda t: regexp_matches(t, '[\\p{{L}}\\p{{N}}.!?,;:]')) AS toks
+  FROM {name}_prep),
+{name}_grams AS (
+  SELECT {k}, body, toks,
+         list_filter(toks, lambda t: NOT list_contains({_MARKS_SQL}, t)) AS uni,
+         list_filter(list_transform(range(1, len(toks)), lambda i:
+           CASE WHEN NOT list_contains({_MARKS_SQL}, toks[i]) AND NOT list_contains({_MARKS_SQL}, toks[i + 1])
+                THEN toks[i] || '_' || toks[i + 1] END), lambda x: x IS NOT NULL) AS bi,
+         list_filter(list_transform(range(1, len(toks) - 1), lambda i:
+           CASE WHEN NOT list_contains({_MARKS_SQL}, toks[i]) AND NOT list_contains({_MARKS_SQL}, toks[i + 1])
+                 AND NOT list_contains({_MARKS_SQL}, toks[i + 2])
+                THEN toks[i] || '_' || toks[i + 1] || '_' || toks[i + 2] END), lambda x: x IS NOT NULL) AS tri
+  FROM {name}_tok),
+{name} AS (
+  SELECT {k}, body, toks, uni, bi, tri,
+         CASE WHEN body IS NULL THEN NULL ELSE list_concat(
+           CASE WHEN len(uni) = 0 THEN [''] ELSE uni END,
+           CASE WHEN len(bi) = 0 THEN [''] ELSE bi END,
+           CASE WHEN len(tri) = 0 THEN [''] ELSE tri END) END AS terms
+  FROM {name}_grams)
+"""

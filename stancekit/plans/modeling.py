@@ -30,7 +30,8 @@ from stancekit.operators.corpus import CORPUS_COLUMNS, multi_target_training_set
 from stancekit.operators.sampling import sample_by_key, split_assignment, split_column
 from stancekit.plans.workspace import Workspace
 from stancekit.sources.files import materialize
-from stancekit.functions.text import with_terms
+from stancekit.functions.filters import QUOTE_RE2, SARCASM_RE2
+from stancekit.functions.text import terms_sql, with_terms
 
 SCORED_COLUMNS = [
     "id", "created_utc", "author_flair_text", "comment_score", "submission_id", "title", "submission_score",
@@ -358,3 +359,68 @@ def thread_title_vs_comments(spark: SparkSession, tables_dir: str, more_than: in
     return titles.join(rates_, "submission_id").select(
         "submission_id", "retrieved_at", "title_p_pos", "title_p_neg", "title_pos", "title_neg",
         "comment_rows", "pos_pct", "neg_pct")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their names.
+
+SQL_TRAINING_SOURCE = """(SELECT row_number() OVER () AS rid, l.Input_id AS comment_id, c.body, l.labeldjt
+  FROM comments c JOIN sentiment_labels l ON c.id = l.Input_id WHERE c.body IS NOT NULL)"""
+
+SQL_VOCABULARY = """
+vocab_terms AS (SELECT rid, unnest(terms) AS term FROM training),
+vocab_stats AS (SELECT term, count(DISTINCT rid) AS doc_count, count(*) AS occurrences FROM vocab_terms
+                GROUP BY term HAVING count(DISTINCT rid) >= 10),
+vocab AS (SELECT term, doc_count, occurrences,
+                 CAST(row_number() OVER (ORDER BY occurrences DESC, term ASC) - 1 AS INTEGER) AS term_index
+          FROM vocab_stats QUALIFY term_index < 262144)
+"""
+
+SQL_WITH_VOCABULARY = "WITH " + terms_sql(SQL_TRAINING_SOURCE, ["rid", "comment_id", "labeldjt"], "training") + \
+    "," + SQL_VOCABULARY
+
+BUILD_TRAINING_SET_SQL = "WITH " + terms_sql(SQL_TRAINING_SOURCE, ["rid", "comment_id", "labeldjt"], "training") + """
+SELECT comment_id, terms, labeldjt, CASE WHEN labeldjt = '1' THEN 1 ELSE 0 END AS positive,
+       CASE WHEN labeldjt = '-1' THEN 1 ELSE 0 END AS negative
+FROM training
+"""
+
+FIT_VOCABULARY_SQL = SQL_WITH_VOCABULARY + "SELECT term, doc_count, occurrences, term_index FROM vocab"
+
+SQL_DOCS = terms_sql("(SELECT DISTINCT id, retrieved_at, body FROM comments WHERE body IS NOT NULL)",
+                     ["id", "retrieved_at"], "docs")
+
+BINARY_FEATURE_VECTORS_SQL = SQL_WITH_VOCABULARY + "," + SQL_DOCS + """,
+doc_terms AS (SELECT id, retrieved_at, unnest(list_distinct(terms)) AS term FROM docs)
+SELECT d.id, d.retrieved_at, v.term_index, 1.0::DOUBLE AS value FROM doc_terms d JOIN vocab v ON d.term = v.term
+"""
+
+LINEAR_SCORES_SQL = SQL_WITH_VOCABULARY + "," + SQL_DOCS + """,
+doc_terms AS (SELECT id, retrieved_at, unnest(list_distinct(terms)) AS term FROM docs),
+margins AS (SELECT d.id, d.retrieved_at, sum(((length(v.term) % 5) - 2)::DOUBLE / 4.0::DOUBLE) AS m
+            FROM doc_terms d JOIN vocab v ON d.term = v.term GROUP BY d.id, d.retrieved_at)
+SELECT docs.id, docs.retrieved_at, 1.0 / (1.0 + exp(-(-1.5 + coalesce(margins.m, 0.0)))) AS probability
+FROM docs LEFT JOIN margins ON docs.id = margins.id AND docs.retrieved_at = margins.retrieved_at
+"""
+
+SQL_CORPUS_SOURCE = f"""(SELECT c.id, c.created_utc, c.author_flair_text, c.score AS comment_score, c.body,
+       s.id AS submission_id, s.title, s.score AS submission_score
+  FROM comments c JOIN submissions s ON substr(c.link_id, 4) = s.id
+  WHERE c.body IS NOT NULL AND NOT regexp_matches(c.body, '{QUOTE_RE2}')
+    AND NOT regexp_matches(c.body, '{SARCASM_RE2}'))"""
+
+BUILD_SCORING_CORPUS_SQL = "WITH " + terms_sql(
+    SQL_CORPUS_SOURCE,
+    ["id", "created_utc", "author_flair_text", "comment_score", "submission_id", "title", "submission_score"],
+    "corpus") + """
+SELECT id, created_utc, author_flair_text, comment_score, terms, submission_id, title, submission_score FROM corpus
+"""
+
+ORACLE_SQL = {
+    "build_training_set": BUILD_TRAINING_SET_SQL,
+    "fit_vocabulary": FIT_VOCABULARY_SQL,
+    "binary_feature_vectors": BINARY_FEATURE_VECTORS_SQL,
+    "linear_scores": LINEAR_SCORES_SQL,
+    "build_scoring_corpus": BUILD_SCORING_CORPUS_SQL,
+}

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.functions.filters import is_quote, is_sarcasm
-from stancekit.functions.scalar import US_STATES, epoch_day
-from stancekit.functions.text import clean_text, with_terms
+from stancekit.functions.filters import QUOTE_RE2, SARCASM_RE2, is_quote, is_sarcasm
+from stancekit.functions.scalar import SQL_DAY, SQL_STATES, SQL_UNIT, epoch_day
+from stancekit.functions.text import clean_text, terms_sql, with_terms
 from stancekit.ml.vocabulary import frequent_terms
 from stancekit.operators import corpus, quality, versions
 from stancekit.operators.sampling import sample_by_key
@@ -203,14 +203,6 @@ def near_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 # for RE2: '.' stops at every line terminator, '\s' is ASCII white space and
 # '$' also matches before one final line terminator.
 
-SQL_DOT = r"[^\n\r\x{85}\x{2028}\x{2029}]"
-SQL_WS = r"[ \t\n\x0B\f\r]"
-SQL_END = r"(?:\r\n|[\n\r\x{85}\x{2028}\x{2029}])?$"
-QUOTE_RE2 = rf"^{SQL_WS}*&gt(?:{SQL_WS}{SQL_DOT}*)?{SQL_END}"
-SARCASM_RE2 = rf"^(?:{SQL_DOT}*{SQL_WS})?/s(?:{SQL_WS}{SQL_DOT}*)?{SQL_END}"
-SQL_DAY = "CAST(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS VARCHAR)"
-SQL_UNIT = "(CAST(CAST(('0x' || substr(md5({x}), 1, 8)) AS UBIGINT) AS DOUBLE) / 4294967296.0::DOUBLE)"
-SQL_STATES = ", ".join("'" + s + "'" for s in US_STATES)
 SQL_LABELS_LONG = """(SELECT Input_id, 'dem' AS target, labeldem AS label_value FROM sentiment_labels
   UNION ALL SELECT Input_id, 'gop', labelgop FROM sentiment_labels
   UNION ALL SELECT Input_id, 'djt', labeldjt FROM sentiment_labels)"""
@@ -396,7 +388,31 @@ WHERE author IS NOT NULL AND author <> '[deleted]' AND author_flair_text IN ({SQ
 GROUP BY author HAVING count(DISTINCT author_flair_text) >= 2
 """
 
+SQL_VERSIONS = "(SELECT DISTINCT id, retrieved_at, body FROM comments)"
+
+CLEAN_COMMENT_TEXT_SQL = "WITH " + terms_sql(SQL_VERSIONS, ["id", "retrieved_at"]) + """
+SELECT id, retrieved_at, CASE WHEN body IS NULL THEN NULL ELSE array_to_string(toks, ' ') END AS parsed,
+       CASE WHEN body IS NULL THEN NULL ELSE array_to_string(uni, ' ') END AS unigrams,
+       CASE WHEN body IS NULL THEN NULL ELSE array_to_string(bi, ' ') END AS bigrams,
+       CASE WHEN body IS NULL THEN NULL ELSE array_to_string(tri, ' ') END AS trigrams
+FROM cleaned
+"""
+
+COMMENT_TERMS_SQL = "WITH " + terms_sql(SQL_VERSIONS, ["id", "retrieved_at"]) + """
+SELECT id, retrieved_at, terms FROM cleaned
+"""
+
+CORPUS_TERM_FREQUENCY_SQL = "WITH " + terms_sql(
+    "(SELECT DISTINCT id, retrieved_at, body FROM comments WHERE body IS NOT NULL)", ["id", "retrieved_at"]) + """,
+t AS (SELECT id || '|' || CAST(epoch_us(retrieved_at) AS VARCHAR) AS doc, unnest(terms) AS term FROM cleaned)
+SELECT term, count(DISTINCT doc) AS doc_count, count(*) AS occurrences FROM t GROUP BY term
+HAVING count(DISTINCT doc) >= 10
+"""
+
 ORACLE_SQL = {
+    "clean_comment_text": CLEAN_COMMENT_TEXT_SQL,
+    "comment_terms": COMMENT_TERMS_SQL,
+    "corpus_term_frequency": CORPUS_TERM_FREQUENCY_SQL,
     "author_state_consistency": AUTHOR_STATE_CONSISTENCY_SQL,
     "latest_comment_versions": LATEST_COMMENT_VERSIONS_SQL,
     "latest_submission_versions": LATEST_SUBMISSION_VERSIONS_SQL,

@@ -7,13 +7,22 @@ import os
 import duckdb
 import pytest
 
-from stancekit.plans import tables
+from stancekit.plans import modeling, tables
 from tests.conftest import data_root
 
-NAMES = sorted(k for k in tables.ORACLE_SQL if not k.startswith("streaming_"))
+JOBS = {
+    **{k: (getattr(tables, k), v) for k, v in tables.ORACLE_SQL.items() if not k.startswith("streaming_")
+       and k != "train_test_split"},
+    "train_test_split": (modeling.train_test_split_table, tables.ORACLE_SQL["train_test_split"]),
+    **{k: (getattr(modeling, {"fit_vocabulary": "fit_vocabulary_table"}.get(k, k)), v)
+       for k, v in modeling.ORACLE_SQL.items()},
+}
+NAMES = sorted(JOBS)
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return float(f"{v:.10g}")
     if isinstance(v, dt.datetime):
@@ -42,12 +51,9 @@ def duck():
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, duck, name):
     folder = os.path.join(data_root(), "sf0.01")
-    got = _sorted(getattr(tables, name)(spark, folder).collect()) if hasattr(tables, name) else None
-    if got is None:
-        from stancekit.plans import modeling
-        got = _sorted(getattr(modeling, {"train_test_split": "train_test_split_table"}.get(name, name))(
-            spark, folder).collect())
-    want = _sorted(duck.execute(tables.ORACLE_SQL[name]).fetchall())
+    job, sql = JOBS[name]
+    got = _sorted(job(spark, folder).collect())
+    want = _sorted(duck.execute(sql).fetchall())
     assert len(got) == len(want)
     for a, b in zip(got, want):
         for x, y in zip(a, b):
