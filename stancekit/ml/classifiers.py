@@ -86,7 +86,7 @@ def assign_folds(df: DataFrame, label: str, folds: int = DEFAULT_FOLDS, key: str
 
 def cross_validate(train: DataFrame, label: str, prefix: str, grid: list[float] | None = None,
                    folds: int = DEFAULT_FOLDS, max_iter: int = DEFAULT_MAX_ITER,
-                   parallelism: int = 2, fold_salt: str | None = None) -> TrainedClassifier:
+                   parallelism: int | None = None, fold_salt: str | None = None) -> TrainedClassifier:
     """k-fold selection of the regularisation by mean AUC, then a refit on all of ``train``.
 
     Ties in mean AUC go to the larger regularisation (the simpler model).
@@ -105,7 +105,7 @@ def cross_validate(train: DataFrame, label: str, prefix: str, grid: list[float]
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=f"{prefix}_raw",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=lr, estimatorParamMaps=params, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=parallelism)
+                        numFolds=folds, foldCol="fold", parallelism=parallelism or max(2, len(grid)))
     cv_model = cv.fit(data)
     means = [float(m) for m in cv_model.avgMetrics]
     regs = [float(p[lr.regParam]) for p in params]
