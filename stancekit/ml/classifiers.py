@@ -7,11 +7,11 @@ on the executors; only coefficients and metrics reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +89,11 @@ def cross_validate(train: DataFrame, label: str, prefix: str, grid: list[float]
                    parallelism: int | None = None, fold_salt: str | None = None) -> TrainedClassifier:
     """k-fold selection of the regularisation by mean AUC, then a refit on all of ``train``.
 
-    Ties in mean AUC go to the larger regularisation (the simpler model).
+    Every (fold, grid value) fit is an independent MLlib job, so they are
+    submitted together from a thread pool and share the cluster; a fit's
+    iterations are short jobs over few partitions, which alone would leave
+    most cores idle. Ties in mean AUC go to the larger regularisation (the
+    simpler model).
     """
     grid = sorted(grid or DEFAULT_GRID)
     data = assign_folds(train, label, folds, salt=fold_salt or f"fold-{prefix}").select("features", label, "fold")
@@ -100,24 +104,22 @@ def cross_validate(train: DataFrame, label: str, prefix: str, grid: list[float]
     parts = max(1, min(data.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
     data = data.coalesce(parts).persist()
     data.count()
-    lr = logistic(label, prefix, grid[0], max_iter)
-    params = ParamGridBuilder().addGrid(lr.regParam, grid).build()
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=f"{prefix}_raw",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=params, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=parallelism or max(2, len(grid)))
-    cv_model = cv.fit(data)
-    means = [float(m) for m in cv_model.avgMetrics]
-    regs = [float(p[lr.regParam]) for p in params]
-    best = max(range(len(regs)), key=lambda i: (means[i], regs[i]))
-    chosen = regs[best]
-    first_best = means.index(max(means))
-    if first_best == best:
-        model = cv_model.bestModel
-    else:
-        model = logistic(label, prefix, chosen, max_iter).fit(data)
+
+    def fold_auc(task):
+        f, reg = task
+        model = logistic(label, prefix, reg, max_iter).fit(data.filter(F.col("fold") != f))
+        return evaluator.evaluate(model.transform(data.filter(F.col("fold") == f)))
+
+    tasks = [(f, reg) for reg in grid for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism or min(len(tasks), 8)) as pool:
+        aucs = list(pool.map(fold_auc, tasks))
+    means = [sum(aucs[i * folds:(i + 1) * folds]) / folds for i in range(len(grid))]
+    best = max(range(len(grid)), key=lambda i: (means[i], grid[i]))
+    model = logistic(label, prefix, grid[best], max_iter).fit(data)
     data.unpersist()
-    return TrainedClassifier(prefix, model, n, regs, means, chosen)
+    return TrainedClassifier(prefix, model, n, list(grid), means, grid[best])
 
 
 def exact_auc(spark: SparkSession, scored: DataFrame, score: str, label: str) -> tuple[int, int, float | None]:
