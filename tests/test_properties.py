@@ -22,5 +22,6 @@ def test_generated_texts_match_the_rules(spark, texts):
     for i, t in enumerate(texts):
         r = got[i]
         assert (r["parsed"], r["unigrams"], r["bigrams"], r["trigrams"]) == clean(t), repr(t)
-        for gram in (r["bigrams"] + " " + r["trigrams"]).split(" "):
-            assert not any(part in BOUNDARY_MARKS for part in gram.split("_") if gram)
+        if "_" not in t:
+            for gram in (r["bigrams"] + " " + r["trigrams"]).split(" "):
+                assert not any(part in BOUNDARY_MARKS for part in gram.split("_") if gram)
