@@ -17,6 +17,8 @@ every classifier's feature count, and raises on any mismatch.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from stancekit.functions.text import with_terms
 from stancekit.ml.vocabulary import vocabulary_digest
-from stancekit.session import _fs, path_exists
+from stancekit.session import _fs, list_files, path_exists
 
 COMPLETE_MARKER = "_MODEL_COMPLETE"
 
@@ -126,8 +128,8 @@ class SentimentModel:
         return self.score_terms(with_terms(df, text, "terms"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save all stages, then write a completion marker."""
-        self.pipeline.write().overwrite().save(path)
+        """Save all stages to a new ``path``, then write a completion marker."""
+        self.pipeline.write().save(path)
         hpath, fs = _fs(spark, f"{path}/{COMPLETE_MARKER}")
         fs.create(hpath, True).close()
 
@@ -136,6 +138,19 @@ def model_is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/{COMPLETE_MARKER}")
 
 
+def latest_model(spark: SparkSession, root: str) -> str | None:
+    """The newest complete model version below ``root`` (``v-*`` folders), if any."""
+    done = None
+    for p in list_files(spark, root):
+        if p.rstrip("/").rsplit("/", 1)[-1].startswith("v-") and model_is_complete(spark, p):
+            done = p
+    return done
+
+
+def new_model_version(root: str) -> str:
+    return f"{root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def load_model(spark: SparkSession, path: str) -> SentimentModel:
     """Load a saved model and check that its vocabulary matches its classifiers."""
     if not model_is_complete(spark, path):

@@ -65,11 +65,6 @@ def daily_rates(scored: DataFrame) -> DataFrame:
     return rates(scored.withColumn("date", epoch_day("created_utc")), ["date"])
 
 
-def daily_rates_with_rows(scored: DataFrame) -> DataFrame:
-    return rates(scored.withColumn("date", epoch_day("created_utc")), ["date"],
-                 count_as="comment_rows").select("date", "comment_rows", "Positive", "Negative")
-
-
 def keep_states(df: DataFrame, col: str = "author_flair_text", names: list[str] | None = None) -> DataFrame:
     """Rows whose flair is exactly one of the state names (case and spaces count)."""
     return df.filter(F.col(col).isin(*(names or US_STATES)))

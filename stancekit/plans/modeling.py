@@ -21,7 +21,7 @@ from stancekit.ml.classifiers import (
     weight_table,
 )
 from stancekit.ml.model import (
-    SentimentModel, check_model, fixed_logistic_model, load_model, model_is_complete,
+    SentimentModel, check_model, fixed_logistic_model, latest_model, load_model, new_model_version,
 )
 from stancekit.ml.vocabulary import (
     DEFAULT_MIN_DOCS, EmptyVocabularyError, fit_vocabulary, presence_pairs, vectorizer, vocabulary_terms,
@@ -122,8 +122,10 @@ def train_pair(ws: Workspace, training: DataFrame, vocab_terms: list[str], label
 
 def trained_model(ws: Workspace, grid: list[float] | None = None) -> SentimentModel:
     """The saved positive/negative model, trained only when no complete one exists."""
-    path = ws.model_path if not grid or grid == DEFAULT_GRID else ws.path("model-grid-" + "-".join(map(str, grid)))
-    if not model_is_complete(ws.spark, path):
+    root = ws.model_path if not grid or grid == DEFAULT_GRID else ws.path("model-grid-" + "-".join(map(str, grid)))
+    path = latest_model(ws.spark, root)
+    if path is None:
+        path = new_model_version(root)
         training = training_table(ws)
         terms = vocabulary_terms(vocabulary_table(ws))
         model = train_pair(
@@ -165,7 +167,7 @@ def train_test_split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _scored(ws: Workspace, name: str, fraction: float) -> DataFrame:
     def build():
-        model = load_model(ws.spark, ws.model_path)
+        model = trained_model(ws)
         corpus = sample_by_key(corpus_table(ws), "id", fraction, "sample")
         return model.score_terms(corpus).select(*SCORED_COLUMNS)
 
@@ -252,8 +254,9 @@ def _holdout(ws: Workspace) -> tuple[SentimentModel, DataFrame]:
     training = training_table(ws)
     train_any = training.filter((split_column("comment_id", "positive") == "train")
                                 | (split_column("comment_id", "negative") == "train"))
-    path = ws.path("model-holdout")
-    if not model_is_complete(ws.spark, path):
+    path = latest_model(ws.spark, ws.path("model-holdout"))
+    if path is None:
+        path = new_model_version(ws.path("model-holdout"))
         vocab = materialize(ws.spark, lambda: fit_vocabulary(train_any), ws.path("vocabulary-holdout"))
         model = train_pair(ws, training, vocabulary_terms(vocab), {"positive": "positive", "negative": "negative"},
                            thresholds={"positive": POSITIVE_THRESHOLD, "negative": NEGATIVE_THRESHOLD},
@@ -292,8 +295,9 @@ def probability_calibration(spark: SparkSession, tables_dir: str, bins: int = 10
 # ---------------------------------------------------------------- several targets
 
 def multi_target_model(ws: Workspace) -> SentimentModel:
-    path = ws.path("model-multi")
-    if not model_is_complete(ws.spark, path):
+    path = latest_model(ws.spark, ws.path("model-multi"))
+    if path is None:
+        path = new_model_version(ws.path("model-multi"))
         training = materialize(
             ws.spark, lambda: multi_target_training_set(ws.table("comments"), ws.table("sentiment_labels"),
                                                         list(TARGETS.values())),

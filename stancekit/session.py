@@ -10,9 +10,7 @@ mode without one.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +40,6 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), PACKAGE_DIR, *parts])
 
 
-def run_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh, unique folder for one run (streaming sinks, scratch tables)."""
-    return work_dir(spark, *parts, uuid.uuid4().hex)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,13 +63,6 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath))
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a path this library created in the same run."""
-    hpath, fs = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short digest of input paths, sizes and modification times.
 
@@ -126,5 +112,3 @@ def folder_key(spark: SparkSession, folder: str, *names: str) -> str:
     return input_fingerprint(spark, *[table_path(folder, n) for n in names])
 
 
-def local_abspath(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else os.path.abspath(path)

@@ -1,13 +1,15 @@
 """Readers, writers and working copies.
 
 Every write goes through Spark's committer, which leaves a ``_SUCCESS``
-marker only when the whole job committed. A copy counts as present only with
-that marker, so a half-written folder left by a lost job is rebuilt rather
-than read.
+marker only when the whole job committed. Working copies and reports are
+written to fresh version folders and count only with that marker, so a
+half-written folder left by a lost job is ignored (never read, never deleted)
+and a replaced report is simply an older version.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -37,9 +39,10 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write Parquet, replacing any earlier (possibly partial) output at ``path``."""
-    w = df.write.mode("overwrite")
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  mode: str = "errorifexists") -> None:
+    """Write unpartitioned (or ``partition_by``) Parquet; an existing ``path`` is an error unless a mode says otherwise."""
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -58,16 +61,18 @@ def reader_for(path: str) -> str:
 
 
 def complete_version(spark: SparkSession, path: str) -> str | None:
-    """The committed version folder below ``path`` (``v-*`` with a ``_SUCCESS`` marker), if any."""
+    """The newest committed version folder below ``path`` (``v-*`` with a ``_SUCCESS`` marker), if any."""
+    done = None
     for p in list_files(spark, path):
         name = p.rstrip("/").rsplit("/", 1)[-1]
         if name.startswith("v-") and is_complete(spark, p):
-            return p
-    return None
+            done = p
+    return done
 
 
 def new_version(path: str) -> str:
-    return f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
+    """A fresh version folder below ``path``; names sort in creation order."""
+    return f"{path.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def load_cached(spark: SparkSession, source: str, copy_path: str, schema: StructType | None = None,
@@ -110,33 +115,43 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str,
     return spark.read.parquet(done)
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Write a small report as exactly one CSV part file with a header, replacing earlier output.
+def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a small report as exactly one CSV part file with a header.
 
     The report is shuffled into one partition after its aggregation, so the
     aggregation itself keeps its parallelism.
     """
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.mode(mode).option("header", True).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a report back with declared column types."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """Read a report back with declared column types (its newest version when versioned)."""
+    return spark.read.schema(schema).option("header", True).csv(complete_version(spark, path) or path)
 
 
 def report_part_files(spark: SparkSession, path: str) -> list[str]:
-    return [p for p in list_files(spark, path) if p.rsplit("/", 1)[-1].startswith("part-")]
+    folder = complete_version(spark, path) or path
+    return [p for p in list_files(spark, folder) if p.rsplit("/", 1)[-1].startswith("part-")]
 
 
 def materialize_report(spark: SparkSession, build: Callable[[], DataFrame], path: str,
                        schema: StructType | str) -> DataFrame:
-    """Write a report only when a complete one is absent; return it read back."""
-    if not is_complete(spark, path):
-        write_report(build(), path)
+    """Write a report only when no committed one exists; return it read back."""
+    if complete_version(spark, path) is None:
+        write_report(build(), new_version(path))
     return read_report(spark, path, schema)
 
 
 def export_report(spark: SparkSession, df: DataFrame, path: str, schema: StructType | str) -> DataFrame:
-    """Write a report (always replacing it) and return it read back with declared types."""
-    write_report(df, path)
+    """Write a report as a new version that replaces earlier ones for readers; return it read back.
+
+    Earlier versions stay in place and are simply no longer the newest, so a
+    rerun replaces the report without deleting anything.
+    """
+    write_report(df, new_version(path))
     return read_report(spark, path, schema)
+
+
+def report_location(spark: SparkSession, path: str) -> str:
+    """The folder holding the current single CSV file of a report."""
+    return complete_version(spark, path) or path
