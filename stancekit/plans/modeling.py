@@ -29,7 +29,7 @@ from stancekit.ml.vocabulary import (
 from stancekit.operators.corpus import CORPUS_COLUMNS, multi_target_training_set, scoring_corpus, training_set
 from stancekit.operators.sampling import sample_by_key, split_assignment, split_column
 from stancekit.plans.workspace import Workspace
-from stancekit.sources.files import materialize
+from stancekit.sources.files import complete_version, materialize
 from stancekit.functions.filters import QUOTE_RE2, SARCASM_RE2
 from stancekit.functions.text import terms_sql, with_terms
 
@@ -74,6 +74,26 @@ def corpus_table(ws: Workspace) -> DataFrame:
                        ws.path("corpus"))
 
 
+def sampled_corpus(ws: Workspace, fraction: float, salt: str = "sample") -> DataFrame:
+    """The corpus rows of a key-hash sample, tokenising only the sampled comments.
+
+    The sample is a pure function of the comment id, so applying it to the
+    comments before the filters, the thread join and the tokeniser gives the
+    same rows as sampling the finished corpus. When the full corpus copy
+    already exists it is sampled directly; otherwise only the sampled share
+    (2% by default) is ever tokenised.
+    """
+    if fraction >= 1.0:
+        return corpus_table(ws)
+    if complete_version(ws.spark, ws.path("corpus")) is not None:
+        return sample_by_key(corpus_table(ws), "id", fraction, salt)
+    return materialize(
+        ws.spark,
+        lambda: scoring_corpus(sample_by_key(ws.table("comments"), "id", fraction, salt), ws.table("submissions"),
+                               with_author=True),
+        ws.path(f"corpus-sample-{salt}-{fraction}"))
+
+
 def build_scoring_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments without quotes or sarcasm, joined to their thread, with report columns and terms."""
     return corpus_table(Workspace(spark, tables_dir)).select(*CORPUS_COLUMNS)
@@ -168,8 +188,7 @@ def train_test_split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _scored(ws: Workspace, name: str, fraction: float) -> DataFrame:
     def build():
         model = trained_model(ws)
-        corpus = sample_by_key(corpus_table(ws), "id", fraction, "sample")
-        return model.score_terms(corpus).select(*SCORED_COLUMNS)
+        return model.score_terms(sampled_corpus(ws, fraction)).select(*SCORED_COLUMNS)
 
     trained_model(ws)
     return materialize(ws.spark, build, ws.path(name))

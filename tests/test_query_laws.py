@@ -100,3 +100,15 @@ def test_title_vs_comments_one_row_per_thread_version(spark, folder):
     t = modeling.thread_title_vs_comments(spark, folder)
     assert t.groupBy("submission_id", "retrieved_at").count().filter("count > 1").count() == 0
     assert t.filter("comment_rows <= 10").count() == 0
+
+
+def test_sampling_before_tokenising_gives_the_corpus_sample(spark):
+    from stancekit.operators.corpus import scoring_corpus
+    from stancekit.operators.sampling import sample_by_key
+
+    folder = os.path.join(data_root(), "sf0.01")
+    c = spark.read.parquet(folder + "/comments.parquet")
+    s = spark.read.parquet(folder + "/submissions.parquet")
+    early = scoring_corpus(sample_by_key(c, "id", 0.05), s)
+    late = sample_by_key(scoring_corpus(c, s), "id", 0.05)
+    assert sorted(map(str, early.collect())) == sorted(map(str, late.collect()))
