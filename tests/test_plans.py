@@ -31,3 +31,15 @@ def test_report_plan_pushes_not_null_and_uses_partial_aggregation(spark):
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     assert "IsNotNull(body)" in pushed and "ReadSchema: struct<body:string,link_id:string,created_utc:bigint>" in plan
     assert "partial_avg" in plan
+
+
+def test_model_scoring_plan_has_no_python(spark):
+    from stancekit.ml.model import SentimentModel, fixed_logistic_model
+    from stancekit.ml.vocabulary import vectorizer
+
+    lr = fixed_logistic_model(spark, [0.5, -0.5], 0.0, "positive")
+    model = SentimentModel.build(vectorizer(["a", "b"]), [
+        ({"prefix": "positive", "probability": "p_pos", "flag": "pos", "threshold": 0.2}, lr)])
+    df = spark.createDataFrame([("x", "a b c")], "id string, body string")
+    plan = _plan(model.score_text(df))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
