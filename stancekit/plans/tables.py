@@ -56,11 +56,13 @@ def quote_sarcasm_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def corpus_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All comment rows, rows kept by the text filters, corpus rows and kept rows without a thread."""
     ws = Workspace(spark, tables_dir)
     return corpus.row_counts(ws.table("comments"), ws.table("submissions"))
 
 
 def orphan_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments the thread join loses, with rows and distinct ids per link id."""
     ws = Workspace(spark, tables_dir)
     return corpus.orphan_comments(ws.table("comments"), ws.table("submissions"))
 
@@ -81,30 +83,37 @@ def sample_comments(spark: SparkSession, tables_dir: str, fraction: float = 0.02
 
 
 def latest_comment_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently crawled version of each comment, columns unchanged."""
     return versions.latest_comment_versions(Workspace(spark, tables_dir).table("comments"))
 
 
 def latest_submission_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently crawled version of each thread, columns unchanged."""
     return versions.latest_submission_versions(Workspace(spark, tables_dir).table("submissions"))
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per raw label value of each target, with how the job reads the value."""
     return quality.label_distribution(Workspace(spark, tables_dir).table("sentiment_labels"))
 
 
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments labelled more than once with differing values, per target."""
     return quality.label_conflicts(Workspace(spark, tables_dir).table("sentiment_labels"))
 
 
 def thread_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct comments and authors and creation range per link id."""
     return quality.thread_activity_summary(Workspace(spark, tables_dir).table("comments"))
 
 
 def repeated_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact body texts posted under two or more comment ids."""
     return quality.repeated_bodies(Workspace(spark, tables_dir).table("comments"))
 
 
 def unmatched_flairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flair texts that are not exact state names, with the state each nearly matches."""
     return quality.unmatched_flairs(Workspace(spark, tables_dir).table("comments"))
 
 
@@ -114,6 +123,7 @@ def author_state_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_comment_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment rows breaking each basic data rule, one row per rule."""
     ws = Workspace(spark, tables_dir)
     return quality.validate_comment_records(ws.table("comments"), ws.table("submissions"))
 
