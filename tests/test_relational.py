@@ -129,3 +129,15 @@ def test_latest_versions_and_upsert(spark):
     assert shuffled == merged
     again = upsert_lines(upsert_lines(latest, lines).drop("source"), lines)
     assert {r["id"]: r["body"] for r in again.collect()} == {k: v[0] for k, v in merged.items()}
+
+
+def test_repartitioning_changes_no_report(spark):
+    rows = [(str(i), f"s{i % 5}", f"t{i % 3}", i * 4000, ["Texas", "Ohio", None][i % 3], i % 7 - 3, i % 4,
+             (i * 7) % 2, (i * 11) % 3 % 2) for i in range(400)]
+    df = _scored(spark, rows)
+    for fn in (rates.daily_rates, rates.state_rates, rates.comment_score_rates, rates.submission_score_rates,
+               lambda d: rates.submission_rates(d), lambda d: rates.top_positive_submissions(d, 3),
+               rates.hourly_thread_activity, lambda d: rates.rolling_rates(d, 7), rates.score_bucket_rates):
+        a = sorted(map(str, fn(df.repartition(1)).collect()))
+        b = sorted(map(str, fn(df.repartition(11)).collect()))
+        assert a == b
