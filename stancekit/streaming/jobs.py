@@ -32,6 +32,9 @@ from stancekit.sources import lines as raw_lines
 from stancekit.functions.text import with_terms
 
 
+COMPACT_EVERY = 16
+
+
 def stream_files(spark: SparkSession, landing: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A stream over Parquet files landing in ``landing``, read with a declared schema."""
     r = spark.readStream.schema(schema)
@@ -105,26 +108,47 @@ def _committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
-def write_updates(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's updated rows once; a replayed batch id is skipped."""
+def write_updates(df: DataFrame, root: str, batch_id: int, keys: list[str] | None = None) -> None:
+    """Write one batch's updated rows once; a replayed batch id is skipped.
+
+    Every ``COMPACT_EVERY`` batches the newest row per key so far is folded
+    into a snapshot, so reading the current table never scans more than one
+    snapshot and the batches after it.
+    """
     spark = df.sparkSession
-    if batch_id in _committed_batches(spark, root):
-        return
-    df.write.parquet(_batch_dir(root, batch_id))
+    if batch_id not in _committed_batches(spark, root):
+        df.write.parquet(_batch_dir(root, batch_id))
+    if keys and batch_id % COMPACT_EVERY == COMPACT_EVERY - 1 \
+            and batch_id not in _committed_batches(spark, f"{root}/snapshots"):
+        cur = _newest_rows(spark, root, keys, upto=batch_id)
+        if cur is not None:
+            cur.write.parquet(_batch_dir(f"{root}/snapshots", batch_id))
 
 
-def latest_updates(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest emitted row per key over all committed batches, read in one scan."""
-    batches = _committed_batches(spark, root)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    allr = spark.read.option("basePath", root).parquet(*batches.values())
-    allr = allr.withColumn("__batch", F.substring("batch", 1, 12).cast("bigint")).drop("batch")
+def _newest_rows(spark: SparkSession, root: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
+    snaps = {b: p for b, p in _committed_batches(spark, f"{root}/snapshots").items() if upto is None or b <= upto}
+    base = max(snaps) if snaps else -1
+    batches = {b: p for b, p in _committed_batches(spark, root).items() if b > base and (upto is None or b <= upto)}
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet(snaps[base]).withColumn("__batch", F.lit(base).cast("bigint")))
+    if batches:
+        rows = spark.read.option("basePath", root).parquet(*batches.values())
+        parts.append(rows.withColumn("__batch", F.substring("batch", 1, 12).cast("bigint")).drop("batch"))
+    if not parts:
+        return None
+    allr = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     cols = [c for c in allr.columns if c not in keys and c != "__batch"]
     picked = allr.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("__batch")).alias("__r"))
     return picked.select(*keys, *[F.col("__r." + c).alias(c) for c in cols])
 
 
+def latest_updates(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest emitted row per key: the latest snapshot plus the batches after it, in one scan."""
+    cur = _newest_rows(spark, root, keys)
+    return spark.createDataFrame([], schema) if cur is None else cur
+
+
 def aggregate_stream(spark: SparkSession, flagged: DataFrame, keys: list, out_dir: str) -> None:
     """Running row, positive and negative counts per key, state kept in the checkpoint.
 
@@ -135,8 +159,9 @@ def aggregate_stream(spark: SparkSession, flagged: DataFrame, keys: list, out_di
         F.count(F.lit(1)).alias("rows"), F.sum("pos").cast("bigint").alias("pos_rows"),
         F.sum("neg").cast("bigint").alias("neg_rows"))
     root = f"{out_dir}/updates"
+    names = [k if isinstance(k, str) else agg.columns[i] for i, k in enumerate(keys)]
     w = agg.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/_checkpoints/agg") \
-        .foreachBatch(lambda df, bid: write_updates(df, root, bid))
+        .foreachBatch(lambda df, bid: write_updates(df, root, bid, names))
     run_available(w)
 
 
@@ -184,7 +209,6 @@ def thread_activity_stream(spark: SparkSession, landing: str, schema: StructType
 
 # ---------------------------------------------------------------- latest versions
 
-COMPACT_EVERY = 16
 
 
 def _snapshots(spark: SparkSession, root: str) -> dict[int, str]:

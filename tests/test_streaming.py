@@ -122,3 +122,19 @@ def test_thread_activity_with_lateness_bound_matches_when_nothing_is_late(spark,
                                           allowed_lateness="3 days")
     assert sorted(tuple(r) for r in exact.collect()) == sorted(tuple(r) for r in bounded.collect())
     assert exact.count() == 20
+
+
+def test_update_snapshots_keep_the_newest_rows(spark, tmp_out):
+    root = tmp_out + "/updates"
+    n = jobs.COMPACT_EVERY + 5
+    for b in range(n):
+        rows = [(f"d{k}", b * 10 + k) for k in range(3) if (b + k) % 2 == 0]
+        jobs.write_updates(spark.createDataFrame(rows, "date string, rows bigint"), root, b, ["date"])
+    assert jobs._committed_batches(spark, root + "/snapshots")
+    got = {r["date"]: r["rows"] for r in jobs.latest_updates(spark, root, ["date"], "date string, rows bigint").collect()}
+    want = {}
+    for b in range(n):
+        for k in range(3):
+            if (b + k) % 2 == 0:
+                want[f"d{k}"] = b * 10 + k
+    assert got == want
