@@ -124,7 +124,7 @@ class Scanner:
         self.phrases: list[list[tuple[int, int]]] = [[] for _ in self.automaton.link]
         for state in sorted(range(1, len(self.phrases)), key=lambda s: self.automaton.length[s]):
             own = [(t, sizes[t]) for t in range(len(PHRASES)) if (t, sizes[t]) in self.automaton.ends[state]
-                   and sizes[t] > self.automaton.length[self.automaton.link[state]]]
+                   and self.automaton.length[self.automaton.link[state]] < sizes[t] <= self.automaton.length[state]]
             self.phrases[state] = own + self.phrases[self.automaton.link[state]]
 
     def scan(self, words: list[int], first: int, found: dict) -> None:
