@@ -33,8 +33,8 @@ ITEM_BLOCK = 500
 MIN_ITEM_WORDS = 8
 STEP_WORDS = 8          # passages begin every 8 words and are 16 words long
 PART_WORDS = 32         # long items are placed in the latent space in parts of this size
-COMMON = 0.01           # words in more than this share of all steps say nothing about a passage's topic
-DIMENSIONS = 256
+COMMON = 0.003          # words in more than this share of all steps say nothing about a passage's topic
+DIMENSIONS = 64
 EXTRA_DIMENSIONS = 8
 CANDIDATE_COSINE = 0.35
 COPIED = 0.8            # share of an item's words, in order, that makes a copy

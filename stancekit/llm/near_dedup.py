@@ -42,6 +42,7 @@ RARITY_CELLS = 1 << 20
 RARITY_SEGMENTS = 64
 LEADERS = 4
 DRAWS = 1 << 15
+COMPARED_BYTES = 1 << 19
 # How far frequency in the text and rarity in the corpus move a shingle's weight from 1. Copies make their
 # own shingles common, so with full weights the edited places would count most and part large groups.
 EMPHASIS = 0.05
@@ -171,7 +172,7 @@ def similarity(rarity):
     @F.arrow_udf(T.DoubleType())
     def compare(one: pa.Array, two: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
-        for lo, hi, _, _ in tx.chunks(one):
+        for lo, hi, _, _ in tx.chunks(one, COMPARED_BYTES):
             (row, keys), weights = weigh(one, lo, hi)
             (row2, keys2), weights2 = weigh(two, lo, hi)
             _, here, there = np.intersect1d(keys, keys2, assume_unique=True, return_indices=True)
@@ -208,7 +209,9 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     # Buckets of one text are done; the others are worked off in rounds.
     shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "buckets")
-    body = docs.select(F.col("doc_id").alias("id"), "text").filter("id IS NOT NULL")
+    # Only texts in shared buckets are compared; they are set apart once, so rounds do not move the others.
+    compared = members.select(F.col("doc").alias("id")).distinct()
+    body = stored(docs.withColumnRenamed("doc_id", "id").join(compared, "id"), "compared-texts")
     links, leaders_wanted, turn = None, LEADERS, 0
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("doc", F.lit(turn)), F.lit(leaders_wanted))
