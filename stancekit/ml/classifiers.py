@@ -57,8 +57,8 @@ def assign_folds(df: DataFrame, label: str, folds: int = DEFAULT_FOLDS, key: str
     """Add ``fold`` by a seeded hash of the key, keeping both classes in every fold.
 
     Rows of one key share a fold. When the hash leaves a fold without one
-    class (only possible for a rare class), that class's keys are dealt out
-    round-robin in hash order instead; fewer keys than folds is an error.
+    class (only likely for a rare class), that class's keys are dealt out
+    round-robin in hash order instead. A fold that still has one class is an error.
     """
     salt = salt or f"fold-{label}"
     with_fold = df.withColumn("fold", fold_column(key, folds, salt))
@@ -67,21 +67,19 @@ def assign_folds(df: DataFrame, label: str, folds: int = DEFAULT_FOLDS, key: str
     classes = {r[label] for r in counts}
     if len(classes) < 2:
         raise OneClassFoldError(f"training rows for {label} hold a single class")
-    missing = [c for c in classes for f in range(folds) if (f, c) not in present]
+    missing = sorted(c for c in classes if any((f, c) not in present for f in range(folds)))
     if not missing:
         return with_fold
-    totals = {c: sum(r["count"] for r in counts if r[label] == c) for c in classes}
-    rare = min(totals, key=totals.get)
-    ids = with_fold.filter(F.col(label) == F.lit(rare)).select(key).distinct()
-    n = ids.count()
-    if n < folds:
-        raise OneClassFoldError(f"{label}: only {n} keys of class {rare} for {folds} folds")
-    w = Window.orderBy(key_unit(F.col(key), salt), F.col(key))
-    dealt = ids.withColumn("__fold", ((F.row_number().over(w) - 1) % F.lit(folds)).cast("int"))
-    if n <= 1_000_000:
-        dealt = F.broadcast(dealt)
-    return with_fold.join(dealt, key, "left").withColumn(
+    # A class that the hash leaves out of a fold has few keys, so numbering them is cheap.
+    ids = with_fold.filter(F.col(label).isin(missing)).groupBy(key).agg(F.min(label).alias("__class"))
+    w = Window.partitionBy("__class").orderBy(key_unit(F.col(key), salt), F.col(key))
+    dealt = ids.select(key, ((F.row_number().over(w) - 1) % F.lit(folds)).cast("int").alias("__fold"))
+    out = with_fold.join(dealt, key, "left").withColumn(
         "fold", F.coalesce(F.col("__fold"), F.col("fold"))).drop("__fold")
+    full = out.groupBy("fold").agg(F.countDistinct(label).alias("classes")).filter("classes > 1").count()
+    if full < folds:
+        raise OneClassFoldError(f"{label}: too few keys of a class for {folds} folds")
+    return out
 
 
 def cross_validate(train: DataFrame, label: str, prefix: str, grid: list[float] | None = None,

@@ -46,32 +46,15 @@ def approx_quantiles_per_day(df: DataFrame, col: str = "score", quantiles=(0.5,
     return q.select("date", "n", *[F.col("qs")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def approx_top_terms(docs: DataFrame, k: int = 100, terms: str = "terms", per_task: int = 4000,
+def approx_top_terms(docs: DataFrame, k: int = 100, terms: str = "terms", tracked: int = 100_000,
                      exclude: tuple[str, ...] = ("",)) -> DataFrame:
     """Approximate ``k`` most frequent terms with estimated occurrence counts.
 
-    Each task keeps its ``per_task`` most frequent terms by exact local count;
-    a dropped term undercounts by at most that task's rows / (per_task + 1),
-    so every estimate is within total / (per_task + 1) below the true count.
+    One frequent-items sketch of ``tracked`` counters per task, merged by Spark;
+    an estimate is off by at most a few times total / ``tracked``.
     """
-    d = docs.select(F.filter(terms, lambda t: ~t.isin(*exclude)).alias("t"))
-
-    def local_top(batches):
-        # Exact term counts of one task, cut to its per_task most frequent terms.
-        import numpy as np
-        import pandas as pd
-
-        totals = None
-        for pdf in batches:
-            arrays = [a for a in pdf["t"].values if a is not None and len(a)]
-            if not arrays:
-                continue
-            counts = pd.Series(np.concatenate(arrays)).value_counts()
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-        if totals is not None:
-            top = totals.sort_values(ascending=False).head(per_task)
-            yield pd.DataFrame({"term": top.index.astype(str), "occurrences": top.values.astype("int64")})
-
-    local = d.mapInPandas(local_top, "term string, occurrences long")
-    merged = local.groupBy("term").agg(F.sum("occurrences").cast("bigint").alias("occurrences"))
-    return merged.orderBy(F.col("occurrences").desc(), F.col("term").asc()).limit(k)
+    d = docs.select(F.explode_outer(terms).alias("term")).filter(F.col("term").isNotNull() & ~F.col("term").isin(*exclude))
+    top = d.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("term"), F.col("count").cast("bigint").alias("occurrences")).orderBy(
+        F.col("occurrences").desc(), "term")

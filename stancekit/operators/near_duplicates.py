@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancekit.operators.components import connected_components
+
 
 def shingles(toks) -> F.Column:
     t = F.col(toks) if isinstance(toks, str) else toks
@@ -55,33 +57,20 @@ def verified_edges(edges: DataFrame, sigs: DataFrame, key: str, threshold: float
     return j.filter(agree >= F.lit(threshold) * F.size("sa")).select(key, "rep")
 
 
-def connected_components(edges: DataFrame, key: str, max_rounds: int | None = None) -> DataFrame:
-    """(key, cluster) with cluster = smallest key in the component, by label propagation."""
-    und = edges.select(F.col(key).alias("src"), F.col("rep").alias("dst")).unionByName(
-        edges.select(F.col("rep").alias("src"), F.col(key).alias("dst")))
-    labels = und.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
-        .withColumnRenamed("src", "node").checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        prop = und.join(labels.withColumnRenamed("node", "dst"), "dst") \
-            .groupBy("src").agg(F.min("label").alias("nl")).withColumnRenamed("src", "node")
-        new = labels.join(prop, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0 or (max_rounds and rounds >= max_rounds):
-            break
-    return labels.select(F.col("node").alias(key), F.col("label").alias("cluster"))
-
-
 def near_duplicate_clusters(docs: DataFrame, key: str, toks: str, hashes: int = 32, bands: int = 8,
                             threshold: float = 0.8) -> DataFrame:
-    """(key, cluster, cluster_size) for documents in clusters of two or more."""
+    """(key, cluster, cluster_size) for documents in clusters of two or more.
+
+    Documents with the same shingles are collapsed to the smallest key before
+    any comparison, so a text posted very often loads no bucket.
+    """
     sh = docs.select(key, shingles(toks).alias("__sh"))
-    sigs = signatures(sh, key, "__sh", hashes).checkpoint().filter(F.col("sig").isNotNull())
-    edges = verified_edges(candidate_edges(sigs, key, hashes, bands), sigs, key, threshold)
-    comps = connected_components(edges, key)
-    sizes = comps.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "cluster").select(key, "cluster", "cluster_size")
+    every = signatures(sh, key, "__sh", hashes).checkpoint().filter(F.col("sig").isNotNull())
+    sigs = every.groupBy("sig").agg(F.min(key).alias(key)).select(key, "sig").checkpoint()
+    links = verified_edges(candidate_edges(sigs, key, hashes, bands), sigs, key, threshold)
+    comps = connected_components(links.select(F.col(key).alias("a"), F.col("rep").alias("b")))
+    named = sigs.join(comps, F.col(key) == F.col("node"), "left").select(
+        "sig", F.coalesce("component", key).alias("cluster"))
+    members = every.join(named, "sig").select(key, "cluster")
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size")).filter("cluster_size > 1")
+    return members.join(sizes, "cluster").select(key, "cluster", "cluster_size")

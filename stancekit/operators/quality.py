@@ -98,24 +98,26 @@ def validate_comment_records(comments: DataFrame, submissions: DataFrame) -> Dat
     """Rows breaking each basic rule, zero counts included, in one row per rule.
 
     Row-level rules are counted in one aggregate over the comments; the
-    repeat rules group rows by id and a SHA-256 digest of the whole row, so
-    the shuffle moves digests rather than full rows with their bodies.
+    repeat rules group rows by id and crawl time, which copies of a row share,
+    so no body is shuffled.
     """
     body = F.col("body")
     well_formed = F.col("link_id").rlike(r"^t3_[0-9a-z]+\z")
     threads = submissions.select(F.col("id").alias("__thread")).distinct().withColumn("__known", F.lit(True))
-    c = comments.withColumn("__thread", F.when(well_formed, thread_key()))
-    c = c.join(threads, "__thread", "left")
-    row_rules = c.agg(
-        F.sum(body.isNull().cast("long")).alias("null_body"),
-        F.sum(body.isin("[deleted]", "[removed]").cast("long")).alias("removed_body"),
-        F.sum(body.rlike(r"^[ \t\r\n]*\z").cast("long")).alias("blank_body"),
-        F.sum((~F.coalesce(well_formed, F.lit(False))).cast("long")).alias("bad_link_id"),
-        F.sum((F.coalesce(well_formed, F.lit(False)) & F.col("__known").isNull()).cast("long")).alias("missing_thread"),
-        F.sum(F.col("score").isNull().cast("long")).alias("null_score"),
-    )
-    row_digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in comments.columns])), 256)
-    copies = comments.groupBy("id", row_digest.alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
+    # Flags per thread first, so that no comment body passes the join.
+    flags = {
+        "null_body": body.isNull(),
+        "removed_body": body.isin("[deleted]", "[removed]"),
+        "blank_body": body.rlike(r"^[ \t\r\n]*\z"),
+        "bad_link_id": ~F.coalesce(well_formed, F.lit(False)),
+        "null_score": F.col("score").isNull(),
+    }
+    per_thread = comments.groupBy(F.when(well_formed, thread_key()).alias("__thread")).agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.sum(f.cast("long")).alias(n) for n, f in flags.items()])
+    row_rules = per_thread.join(threads, "__thread", "left").agg(
+        *[F.sum(n).alias(n) for n in flags],
+        F.sum(F.when(F.col("__thread").isNotNull() & F.col("__known").isNull(), F.col("__rows"))).alias("missing_thread"))
+    copies = comments.groupBy("id", "retrieved_at").agg(F.count(F.lit(1)).alias("__copies"))
     per_id = copies.groupBy("id").agg(
         F.count(F.lit(1)).alias("versions"), F.sum(F.col("__copies") - 1).alias("extra"))
     rep = per_id.agg(

@@ -170,7 +170,7 @@ def cross_validate_classifier(spark: SparkSession, tables_dir: str, target: str
                               grid: list[float] | None = None) -> DataFrame:
     """Mean fold AUC per regularisation value for one classifier; the best is refitted."""
     ws = Workspace(spark, tables_dir)
-    grid = grid or [0.01, 0.1, 1.0]
+    grid = grid or DEFAULT_GRID
     feats = vectorizer(vocabulary_terms(vocabulary_table(ws))).transform(training_table(ws))
     half = feats.filter(split_column("comment_id", target) == F.lit("train"))
     tc = cross_validate(half, target, target, grid)

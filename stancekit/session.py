@@ -87,24 +87,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small scan at least the cluster's default parallelism.
-
-    Large inputs already scan as many splits and pass through untouched, so
-    no shuffle is added at scale; a single-split file (one row group) is
-    spread round-robin so that per-row text work uses every core.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread_small: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if spread_small else df
+    return spark.read.parquet(table_path(folder, name))
 
 
 def folder_key(spark: SparkSession, folder: str, *names: str) -> str:

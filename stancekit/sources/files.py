@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stancekit.session import is_complete, list_files, spread
+from stancekit.session import is_complete, list_files
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -51,13 +51,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def reader_for(path: str) -> str:
     """Pick the reader from the file extension: ``.bz2`` is JSON lines, ``.csv`` is CSV."""
     name = path.rstrip("/").rsplit("/", 1)[-1].lower()
-    if name.endswith(".bz2") or name.endswith(".json") or name.endswith(".jsonl"):
+    if name.endswith(".bz2"):
         return "json"
     if name.endswith(".csv"):
         return "csv"
-    if name.endswith(".parquet"):
-        return "parquet"
-    raise ValueError(f"unsupported input file type (expected .bz2, .csv or .parquet): {path}")
+    raise ValueError(f"unsupported input file type (expected .bz2 or .csv): {path}")
 
 
 def complete_version(spark: SparkSession, path: str) -> str | None:
@@ -89,13 +87,11 @@ def load_cached(spark: SparkSession, source: str, copy_path: str, schema: Struct
         kind = reader_for(source)
         if kind == "json":
             df = read_json(spark, source, schema)
-        elif kind == "csv":
-            df = read_csv(spark, source, csv_columns)
         else:
-            df = read_parquet(spark, source)
+            df = read_csv(spark, source, csv_columns)
         done = new_version(copy_path)
         df.write.parquet(done)
-    return spread(spark.read.parquet(done))
+    return spark.read.parquet(done)
 
 
 def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str,
@@ -115,18 +111,23 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str,
     return spark.read.parquet(done)
 
 
+# Text comes back as written: outer spaces, quotes, line breaks, and empty apart from NULL.
+REPORT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                  "escape": '"', "nullValue": "\\N"}
+
+
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a small report as exactly one CSV part file with a header.
 
     The report is shuffled into one partition after its aggregation, so the
     aggregation itself keeps its parallelism.
     """
-    df.repartition(1).write.mode(mode).option("header", True).csv(path)
+    df.repartition(1).write.mode(mode).options(**REPORT_OPTIONS).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a report back with declared column types (its newest version when versioned)."""
-    return spark.read.schema(schema).option("header", True).csv(complete_version(spark, path) or path)
+    return spark.read.schema(schema).options(multiLine=True, **REPORT_OPTIONS).csv(complete_version(spark, path) or path)
 
 
 def report_part_files(spark: SparkSession, path: str) -> list[str]:

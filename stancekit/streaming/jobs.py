@@ -180,30 +180,16 @@ def daily_rates_stream(spark: SparkSession, landing: str, schema: StructType, su
 
 def thread_activity_stream(spark: SparkSession, landing: str, schema: StructType, submissions: DataFrame,
                            score: Callable[[DataFrame], DataFrame], out_dir: str,
-                           max_files: int | None = None, allowed_lateness: str | None = None) -> DataFrame:
+                           max_files: int | None = None) -> DataFrame:
     """Live per-thread, per-hour comment and sentiment counts; returns the current table.
 
-    By default every row counts however late it arrives, so the state keeps one
-    row per (thread, hour) of the whole span. With ``allowed_lateness`` (such
-    as ``"3 days"``) the hour becomes an event-time window under a watermark:
-    state older than the lateness is dropped and rows arriving later than that
-    are not counted, which bounds the state on an endless stream.
+    Every row counts however late it arrives, so the state keeps one row per
+    (thread, hour) of the whole span.
     """
     c = corpus_stream(stream_files(spark, landing, schema, max_files), submissions).drop("body")
-    flagged = score(c)
-    if allowed_lateness:
-        flagged = flagged.withColumn("__event", F.timestamp_seconds("created_utc")) \
-            .withWatermark("__event", allowed_lateness)
-        aggregate_stream(spark, flagged, ["submission_id", F.window("__event", "1 hour").alias("__w")], out_dir)
-        cur = latest_updates(spark, f"{out_dir}/updates", ["submission_id", "__w"],
-                             "submission_id string, __w struct<start:timestamp,end:timestamp>, rows bigint, "
-                             "pos_rows bigint, neg_rows bigint")
-        cur = cur.withColumn("hour", F.col("__w.start"))
-    else:
-        aggregate_stream(spark, flagged.withColumn("hour", epoch_hour("created_utc")), ["submission_id", "hour"],
-                         out_dir)
-        cur = latest_updates(spark, f"{out_dir}/updates", ["submission_id", "hour"],
-                             "submission_id string, hour timestamp, rows bigint, pos_rows bigint, neg_rows bigint")
+    aggregate_stream(spark, score(c).withColumn("hour", epoch_hour("created_utc")), ["submission_id", "hour"], out_dir)
+    cur = latest_updates(spark, f"{out_dir}/updates", ["submission_id", "hour"],
+                         "submission_id string, hour timestamp, rows bigint, pos_rows bigint, neg_rows bigint")
     return cur.select("submission_id", "hour", F.col("rows").alias("comment_rows"), "pos_rows", "neg_rows")
 
 

@@ -29,7 +29,7 @@ def test_quantile_ranks_within_one_percent(spark):
 def test_top_terms_within_error_bound(spark):
     rows = [(["common"] * 5 + [f"t{i % 50}", f"rare{i}", ""],) for i in range(3000)]
     df = spark.createDataFrame(rows, "terms array<string>").repartition(6)
-    got = {r["term"]: r["occurrences"] for r in approx_top_terms(df, k=10, per_task=60).collect()}
+    got = {r["term"]: r["occurrences"] for r in approx_top_terms(df, k=10, tracked=1000).collect()}
     total = 3000 * 7
     assert abs(got["common"] - 15000) <= 0.001 * total
     assert "" not in got and len(got) == 10

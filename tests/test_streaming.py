@@ -112,16 +112,14 @@ def test_scoring_stream_matches_batch_scoring(spark, tmp_out):
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
 
 
-def test_thread_activity_with_lateness_bound_matches_when_nothing_is_late(spark, tmp_out):
+def test_thread_activity_counts_every_row(spark, tmp_out):
     landing, out = tmp_out + "/landing", tmp_out + "/out"
     subs = spark.createDataFrame([("s1", "T", 3)], "id string, title string, score long")
     _land(spark, landing, _rows(20))
     schema = spark.read.parquet(landing).schema
     exact = jobs.thread_activity_stream(spark, landing, schema, subs, _flags, out + "/a", max_files=1)
-    bounded = jobs.thread_activity_stream(spark, landing, schema, subs, _flags, out + "/b", max_files=1,
-                                          allowed_lateness="3 days")
-    assert sorted(tuple(r) for r in exact.collect()) == sorted(tuple(r) for r in bounded.collect())
     assert exact.count() == 20
+    assert exact.agg({"comment_rows": "sum"}).first()[0] == 20
 
 
 def test_update_snapshots_keep_the_newest_rows(spark, tmp_out):
