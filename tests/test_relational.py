@@ -125,7 +125,7 @@ def test_latest_versions_and_upsert(spark):
        "author_flair_text string, score long, subreddit string, retrieved_on long, edited_utc long")
     merged = {r["id"]: (r["body"], r["source"]) for r in upsert_lines(latest, lines).collect()}
     assert merged == {"a": ("from line", "lines"), "b": ("keep", "table"), "c": ("brand new", "lines")}
-    shuffled = {r["id"]: (r["body"], r["source"]) for r in upsert_lines(latest, lines, broadcast_limit=0).collect()}
+    shuffled = {r["id"]: (r["body"], r["source"]) for r in upsert_lines(latest.repartition(5), lines.repartition(3)).collect()}
     assert shuffled == merged
     again = upsert_lines(upsert_lines(latest, lines).drop("source"), lines)
     assert {r["id"]: r["body"] for r in again.collect()} == {k: v[0] for k, v in merged.items()}
