@@ -7,11 +7,15 @@ agree in each element with a chance equal to their weighted Jaccard
 similarity. Texts that agree in all elements of some band become candidates,
 and the similarity of their texts decides.
 
-Texts with the same words are collapsed first, however many there are. Within
-a bucket, members are compared with a few leaders rather than with each other;
-members already known to belong together are not compared again, and buckets
-that hold several groups get new, more leaders until every pair is settled, so
-no link is lost and no group is gathered in one task.
+Texts with the same words are collapsed first, however many there are. A near
+copy shares most of its shingles, so texts with too many shingles that stand in
+no other text are settled before any signature is drawn. The same bound rules
+out pairs before their texts are read. Within a bucket, members are compared
+with a leader rather than with each other; the leader is the text that meets the
+most others, which in a group of edited copies is the original. Members already
+known to belong together are not compared again, and buckets that hold several
+groups get new, more leaders until every pair is settled, so no link is lost and
+no group is gathered in one task.
 
 Shingle rarity is counted in a table of fixed size, which every task can hold;
 shingles that share a cell share its count, so in a very large corpus only
@@ -23,13 +27,16 @@ repeat: rows with one id count as one document. Rows with a NULL id stand apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
+from stancekit.llm import exchange
 from stancekit.llm import text as tx
 from stancekit.llm.storage import stored
 from stancekit.operators.components import connected_components
@@ -40,7 +47,8 @@ BANDS = 14
 BAND_ROWS = 3
 RARITY_CELLS = 1 << 20
 RARITY_SEGMENTS = 64
-LEADERS = 4
+SHARD_SHINGLES = 1 << 23
+MORE_LEADERS = 32
 DRAWS = 1 << 15
 COMPARED_BYTES = 1 << 19
 # How far frequency in the text and rarity in the corpus move a shingle's weight from 1. Copies make their
@@ -57,7 +65,8 @@ def row_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     digests = [tx.span_hashes(p, bounds[:-1], bounds[1:]) for p in prefix]
     short = np.flatnonzero(np.diff(at) == 0)
     row, grams = np.concatenate([row, short]), np.concatenate([grams, digests[0][short]])
-    bits = np.uint64(max(1, int(len(offsets)).bit_length()))
+    # The row takes the place of the lowest bits while sorting; their number is fixed, as hashes must match across chunks.
+    bits = np.uint64(tx.CHUNK_ROW_BITS)
     keys, count = np.unique((row.astype(np.uint64) << (np.uint64(64) - bits)) | (grams >> bits), return_counts=True)
     return (keys >> (np.uint64(64) - bits)).astype(np.int64), keys << bits, count, np.array(digests)
 
@@ -139,6 +148,50 @@ class Draws:
         return bands
 
 
+def identified(docs: DataFrame, rarity) -> DataFrame:
+    """Per document: two digests of its words and the total weight of its shingles."""
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in tx.chunks(batch.column(1)):
+                row, shingles, count, digests = row_shingles(data, offsets)
+                weight = np.bincount(row, shingle_weights(count, rarity.value[cells(shingles)]), hi - lo)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *(pa.array(d.view(np.int64)) for d in digests),
+                                                  pa.array(weight)], ["doc_id", "digest", "digest2", "weight"])
+
+    return docs.mapInArrow(identify, T.StructType([
+        docs.schema["doc_id"], T.StructField("digest", T.LongType()), T.StructField("digest2", T.LongType()),
+        T.StructField("weight", T.DoubleType())]))
+
+
+def lone_shingles(docs: DataFrame, shards: int) -> DataFrame:
+    """Per digest, how many shingles of its text stand in no other text (or fewer: hashes may collide)."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in tx.chunks(batch.column(1)):
+                row, shingles, _, digests = row_shingles(data, offsets)
+                once = np.zeros(hi - lo, bool)
+                once[np.unique(digests[0], return_index=True)[1]] = True
+                row, shingles = row[once[row]], shingles[once[row]]
+                yield exchange.pack(digests[0].view(np.int64), row, (shingles >> np.uint64(16)).astype(np.uint32),
+                                    (shingles >> np.uint64(32)) % np.uint64(shards))
+
+    def count(table: pa.Table) -> pa.Table:
+        digests, sizes, values = exchange.unpack(table, np.uint32)
+        once = np.zeros(len(digests), bool)
+        once[np.unique(digests, return_index=True)[1]] = True
+        values, digests, sizes = values[np.repeat(once, sizes)], digests[once], sizes[once]
+        order = np.argsort(values)
+        differs = np.concatenate([[True], np.diff(values[order]) != 0, [True]])
+        alone = np.zeros(len(values), np.int64)
+        alone[order] = differs[1:] & differs[:-1]
+        return pa.table({"digest": digests, "alone": np.add.reduceat(alone, np.cumsum(sizes) - sizes)})
+
+    return (docs.mapInArrow(send, exchange.PACKED).groupBy("shard").applyInArrow(count, "digest long, alone long")
+            .groupBy("digest").agg(F.sum("alone").alias("alone")))
+
+
 def signatures(docs: DataFrame, rarity) -> DataFrame:
     """Per document: two digests of its words and a hash per band."""
 
@@ -184,41 +237,66 @@ def similarity(rarity):
     return compare
 
 
-def _pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Distinct pairs of a member and a leader of its bucket that are not known to belong together."""
-    lead = leaders.select("bucket", F.col("doc").alias("lead"), F.col("component").alias("lead_component"))
-    return (members.join(lead, "bucket").filter("component <> lead_component")
-            .select(F.least("doc", "lead").alias("a"), F.greatest("doc", "lead").alias("b"),
+def _may_be_alike(common: Column, weights: Column, threshold: float) -> Column:
+    """Whether two texts of these total weights can reach the threshold when they share ``common`` at most."""
+    return common * (1 + 1 / threshold) + 0.001 >= weights
+
+
+def _pairs(members: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a member and a leader of its bucket that may be alike and are not known to belong together.
+
+    Two texts that share several buckets meet only in that of the first band.
+    """
+    lead = leaders.select(*(F.col(c).alias(f"lead_{c}") for c in ("bucket", "doc", "component", "weight", "common", "bands")))
+    met_before = reduce(Column.__or__, ((F.col("band") > i) & (F.col("bands")[i] == F.col("lead_bands")[i])
+                                        for i in range(BANDS - 1)))
+    return (members.join(lead, (F.col("bucket") == F.col("lead_bucket")) & (F.col("component") != F.col("lead_component"))
+                         & _may_be_alike(F.least("common", "lead_common"), F.col("weight") + F.col("lead_weight"), threshold)
+                         & ~met_before)
+            .select(F.least("doc", "lead_doc").alias("a"), F.greatest("doc", "lead_doc").alias("b"),
                     F.least("component", "lead_component").alias("ca"), F.greatest("component", "lead_component").alias("cb"))
             .distinct())
 
 
+def _open_members(members: DataFrame, threshold: float) -> DataFrame:
+    """Members of buckets with several components, without those too unlike even the shortest text there."""
+    buckets = members.groupBy("bucket").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.min("weight").alias("least"), F.count("*").alias("size"))
+    return (members.join(buckets.filter("x <> y").drop("x", "y"), "bucket")
+            .filter(_may_be_alike(F.col("common"), F.col("weight") + F.col("least"), threshold)).drop("least"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(doc_id, group_id)`` for every distinct id: documents of one group are linked by near copies.
 
     The group is named by its smallest id.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", tx.input_text(docs).alias("text"))
+    docs = docs.select("doc_id", tx.input_text(docs).alias("text")).filter("doc_id IS NOT NULL")
     rarity = spark.sparkContext.broadcast(shingle_rarity(docs))
-    signed = stored(signatures(docs.filter("doc_id IS NOT NULL"), rarity), "signatures")
-    texts = signed.groupBy("digest", "digest2").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
-    members = texts.select("doc", F.posexplode("bands").alias("band", "hash")).select(
-        "doc", F.xxhash64("band", "hash").alias("bucket"), F.col("doc").alias("component"))
-
-    # Buckets of one text are done; the others are worked off in rounds.
-    shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "buckets")
-    # Only texts in shared buckets are compared; they are set apart once, so rounds do not move the others.
-    compared = members.select(F.col("doc").alias("id")).distinct()
-    body = stored(docs.withColumnRenamed("doc_id", "id").join(compared, "id"), "compared-texts")
-    links, leaders_wanted, turn = None, LEADERS, 0
+    known = stored(identified(docs, rarity), "texts")
+    texts = known.groupBy("digest", "digest2").agg(F.min("doc_id").alias("doc"), F.first("weight").alias("weight"))
+
+    # Only texts that share enough of their shingles can have a near copy. Each shingle weighs 1 at least.
+    shards = 8 + int(known.agg(F.sum("weight")).first()[0] or 0) // SHARD_SHINGLES
+    compared = stored(texts.join(lone_shingles(docs, shards), "digest").withColumn("common", F.col("weight") - F.col("alone"))
+                      .filter(_may_be_alike(F.col("common"), F.col("weight") + F.col("common"), threshold)).drop("alone"), "compared")
+    body = stored(docs.withColumnRenamed("doc_id", "id").join(compared.select(F.col("doc").alias("id")).distinct(), "id"),
+                  "compared-texts")
+    signed = signatures(body.withColumnRenamed("id", "doc_id"), rarity).dropDuplicates(["digest", "digest2"]).drop("doc_id")
+    members = compared.join(signed, ["digest", "digest2"]).select(
+        "doc", "weight", "common", "bands", F.posexplode("bands").alias("band", "hash")).select(
+        "doc", "weight", "common", "bands", "band", F.xxhash64("band", "hash").alias("bucket"), F.col("doc").alias("component"))
+    members = stored(_open_members(stored(members, "signatures"), threshold)
+                     .withColumn("met", F.sum("size").over(Window.partitionBy("doc"))).drop("size"), "buckets")
+
+    links, leaders_wanted, turn = None, 1, 0
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("doc", F.lit(turn)), F.lit(leaders_wanted))
+        first = F.struct(-F.col("met"), F.xxhash64("doc", F.lit(turn)), "doc")
         leaders = stored(members.groupBy("bucket", slot.alias("slot")).agg(
-            F.min(F.struct(F.xxhash64("doc", "bucket", F.lit(turn)).alias("h"), "doc", "component")).alias("l"))
-            .select("bucket", "l.doc", "l.component"), "leaders")
-        pairs = stored(_pairs(members, leaders), "pairs")
+            F.min_by(F.struct("doc", "component", "weight", "common", "bands"), first).alias("l")).select("bucket", "l.*"), "leaders")
+        pairs = stored(_pairs(members, leaders, threshold), "pairs")
         left = pairs.join(body.withColumnRenamed("text", "text_a"), F.col("a") == F.col("id")).drop("id")
         both = left.join(body.withColumnRenamed("text", "text_b"), F.col("b") == F.col("id")).drop("id")
         alike = both.select("ca", "cb", similarity(rarity)("text_a", "text_b").alias("similarity"))
@@ -228,18 +306,16 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         merged = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("into"))
         rest = (members.join(leaders.select("bucket", "doc"), ["bucket", "doc"], "left_anti")
                 .join(merged, "component", "left")
-                .select("doc", "bucket", F.coalesce("into", "component").alias("component")))
-        open_buckets = (rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                        .filter("x <> y").select("bucket"))
-        members = stored(rest.join(open_buckets, "bucket"), "buckets")
-        leaders_wanted, turn = leaders_wanted * 2, turn + 1
+                .withColumn("component", F.coalesce("into", "component")).drop("into"))
+        members = stored(_open_members(rest, threshold).drop("size"), "buckets")
+        leaders_wanted, turn = leaders_wanted * MORE_LEADERS, turn + 1
 
     named = texts.select("digest", "digest2", "doc")
     if links is not None:
         groups = connected_components(links)
         named = named.join(groups, F.col("doc") == F.col("node"), "left").select(
             "digest", "digest2", F.coalesce("component", "doc").alias("doc"))
-    grouped = signed.select("doc_id", "digest", "digest2").join(named, ["digest", "digest2"])
+    grouped = known.select("doc_id", "digest", "digest2").join(named, ["digest", "digest2"])
     return grouped.groupBy("doc_id").agg(F.min("doc").alias("group_id"))
 
 

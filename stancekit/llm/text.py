@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK_BYTES = 2 << 20
+CHUNK_ROW_BITS = 16
 
 # Bytes of words [^\x00-\x2F\x3A-\x60\x7B-\x7F]+ after lower-casing A-Z; 0 elsewhere.
 LOWER_WORD_BYTES = np.zeros(256, np.uint8)
@@ -74,11 +75,12 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into row ranges of about ``limit`` bytes; no row is split."""
+    """Cut a text column into row ranges of about ``limit`` bytes and under 2**``CHUNK_ROW_BITS`` rows; no row is split."""
     data, offsets = buffers(column)
     lo, n = 0, len(offsets) - 1
     while lo < n:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + limit, side="right")) - 1)
+        hi = min(hi, lo + (1 << CHUNK_ROW_BITS) - 1)
         yield lo, hi, data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
         lo = hi
 
