@@ -6,8 +6,10 @@ smaller id, or further up in the same one) is removed, on the input as it was.
 Suffixes are sorted only as deep as needed. Their first buckets are runs of
 ``GRAM`` bytes. Any two equal strings share their run of smallest hash, so one
 such anchor per string is enough to find candidates, and anchors found once in
-the corpus end the search for their strings. For the rest, the positions around an anchor
-meet in one task. There a bucket is split by the bucket identifiers found
+the corpus end the search for their strings. For the rest, strings that a task
+finds again in its own documents are settled there, so that a passage in very
+many documents is sent once per task and not once per document. What is left
+around an anchor meets in one task. There a bucket is split by the bucket identifiers found
 further on in the text: identifiers of 25 bytes give those of 50, and these
 those of 100. Positions that are alone in their bucket drop out early.
 
@@ -33,6 +35,7 @@ from stancekit.llm.storage import stored
 LENGTH = 100
 GRAM = 25
 SHARD_BYTES = 64 << 20
+BLOCK_BYTES = 4 << 20
 PLACE = np.dtype([("anchor", "<u8"), ("start", "<i8"), ("count", "<i4")])
 
 
@@ -110,6 +113,34 @@ def refine(grams: np.ndarray, places: np.ndarray, before: np.ndarray) -> np.ndar
     return np.sort(left[order[again]])
 
 
+def strings_of(begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of string starts: the run of each string and where it starts."""
+    owner = np.repeat(np.arange(len(begin)), count)
+    return owner, begin[owner] + np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
+
+
+def runs_of(owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First string and number of strings of each gapless run with one owner."""
+    first = np.flatnonzero((np.diff(start, prepend=-2) != 1) | (np.diff(owner, prepend=-1) != 0))
+    return first, np.diff(np.append(first, len(start)))
+
+
+def first_of_each(data: np.ndarray, begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of some runs, as their run and start, and whether each is the first of its kind."""
+    owner, start = strings_of(begin, count)
+    first = np.zeros(len(start), bool)
+    first[np.unique(tx.span_hashes(tx.prefix_hashes(data), start, start + LENGTH), return_index=True)[1]] = True
+    return owner, start, first
+
+
+def grouped_runs(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Distinct documents and the runs of each."""
+    order = np.argsort(doc, kind="stable")
+    runs = np.stack([start[order], count[order]], axis=1).astype("<i8")
+    ids, first = np.unique(doc[order], return_index=True)
+    return ids, [p.tobytes() for p in np.split(runs, first[1:])] if len(ids) else []
+
+
 def repeated_starts(docs: DataFrame, found: DataFrame, shards: int) -> DataFrame:
     """Per document id, runs (first start, number) of strings that start earlier elsewhere."""
     schema = "shard int, doc_id long, places binary, around binary"
@@ -121,8 +152,22 @@ def repeated_starts(docs: DataFrame, found: DataFrame, shards: int) -> DataFrame
                 anchor, begin, count, row = anchors(data, offsets)
                 wanted = [np.frombuffer(b"".join(a), np.uint64) for a in asked[lo:hi]]
                 keys = np.concatenate([tx.mix(w + np.uint64(i)) for i, w in enumerate(wanted)])
-                hit = np.isin(tx.mix(anchor + row.astype(np.uint64)), keys)
+                hit = np.flatnonzero(np.isin(tx.mix(anchor + row.astype(np.uint64)), keys))
+                hit = hit[np.lexsort((begin[hit], ids[lo:hi][row[hit]]))]
                 anchor, begin, count, row = anchor[hit], begin[hit], count[hit], row[hit]
+
+                owner, start, fresh = first_of_each(data, begin, count)
+                again, size = runs_of(owner[~fresh], start[~fresh])
+                at = row[owner[~fresh][again]]
+                # Settled strings travel without text, under a negative shard.
+                known, runs = grouped_runs(ids[lo:hi][at], start[~fresh][again] - offsets[at], size)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array((-1 - known % shards).astype(np.int32)), pa.array(known, pa.int64()), pa.array(runs, pa.binary()),
+                    pa.array([b""] * len(runs), pa.binary())], ["shard", "doc_id", "places", "around"])
+
+                left, count = runs_of(owner[fresh], start[fresh])
+                begin, owner = start[fresh][left], owner[fresh][left]
+                anchor, row = anchor[owner], row[owner]
                 shard = (anchor % np.uint64(shards)).astype(np.int64)
                 order = np.lexsort((begin, row, shard))
                 anchor, begin, count, row, shard = (x[order] for x in (anchor, begin, count, row, shard))
@@ -140,41 +185,36 @@ def repeated_starts(docs: DataFrame, found: DataFrame, shards: int) -> DataFrame
                     ["shard", "doc_id", "places", "around"])
 
     def find(table: pa.Table) -> pa.Table:
+        if table["shard"][0].as_py() < 0:
+            return pa.table({"doc_id": table["doc_id"], "runs": table["places"]})
         packed = table["places"].to_pylist()
         place = np.frombuffer(b"".join(packed), PLACE)
         doc = np.repeat(table["doc_id"].to_numpy(), [len(p) // PLACE.itemsize for p in packed])
         data = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8)
-        order = np.argsort(place["anchor"], kind="stable")
         count = place["count"].astype(np.int64)
-        base = np.cumsum(count + LENGTH - 1) - count - LENGTH + 1
-        out_doc, out_runs = [], []
-        prefix = tx.prefix_hashes(data)
-        at = np.arange(max(0, len(data) - GRAM + 1))
-        grams = tx.span_hashes(prefix, at, at + GRAM)
+        size = count + LENGTH - 1
+        base = np.cumsum(size) - size
+        order = np.argsort(place["anchor"], kind="stable")
         # Work through the anchors in blocks of bounded size; equal strings have equal anchors.
-        edges = np.flatnonzero(np.diff(place["anchor"][order].view(np.int64), prepend=-1) != 0)
-        done = np.cumsum(count[order])
-        lo = 0
+        edges = np.append(np.flatnonzero(np.diff(place["anchor"][order].view(np.int64), prepend=-1) != 0), len(order))
+        done = np.concatenate([[0], np.cumsum(size[order])])
+        made, lo = [], 0
         while lo < len(order):
-            limit = (done[lo - 1] if lo else 0) + 4_000_000
-            nxt = edges[np.searchsorted(edges, max(lo + 1, np.searchsorted(done, limit))) :]
-            hi = int(nxt[0]) if len(nxt) else len(order)
+            hi = int(edges[np.searchsorted(edges, max(lo + 1, np.searchsorted(done, done[lo] + BLOCK_BYTES)))
+                           if done[-1] - done[lo] > BLOCK_BYTES else -1])
             part = order[lo:hi]
-            inner = np.arange(count[part].sum()) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
-            owner = np.repeat(part, count[part])
-            start = place["start"][owner] + inner
-            rank = np.empty(len(owner), np.int64)
-            rank[np.lexsort((start, doc[owner]))] = np.arange(len(owner))
-            again = refine(grams, base[owner] + inner, rank)
-            first = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(owner[again], prepend=-1) != 0))
-            out_doc.append(doc[owner[again[first]]])
-            out_runs.append(np.stack([start[again[first]], np.diff(np.append(first, len(again)))], axis=1))
+            part = part[np.lexsort((place["start"][part], doc[part]))]
+            ends = np.cumsum(size[part])
+            text = data[np.repeat(base[part] - ends + size[part], size[part]) + np.arange(ends[-1])]
+            prefix, at = tx.prefix_hashes(text), np.arange(len(text) - GRAM + 1)
+            owner, position = strings_of(ends - size[part], count[part])
+            again = refine(tx.span_hashes(prefix, at, at + GRAM), position, np.arange(len(position)))
+            first, number = runs_of(owner[again], position[again])
+            run, where = owner[again[first]], position[again[first]]
+            made.append((doc[part[run]], place["start"][part[run]] + where - (ends - size[part])[run], number))
             lo = hi
-        docs_found, runs = np.concatenate(out_doc), np.concatenate(out_runs)
-        order = np.argsort(docs_found, kind="stable")
-        ids, first = np.unique(docs_found[order], return_index=True)
-        parts = np.split(runs[order], first[1:]) if len(ids) else []
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "runs": pa.array([p.astype("<i8").tobytes() for p in parts], pa.binary())})
+        ids, runs = grouped_runs(*(np.concatenate(x) for x in zip(*made)))
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "runs": pa.array(runs, pa.binary())})
 
     return (docs.join(found, "doc_id").select("doc_id", "text", "anchors").mapInArrow(send, schema)
             .groupBy("shard").applyInArrow(find, "doc_id long, runs binary")
