@@ -156,6 +156,17 @@ def test_near_copies(spark):
     assert {k: v[0] for k, v in got.items()} == want
 
 
+def test_shingles_do_not_depend_on_neighbours():
+    text = " ".join(f"word{i}" for i in range(50))
+    seen = set()
+    for others in (0, 1, 300, 5000):
+        data = (text + " x" * others).encode()
+        ends = np.concatenate([[0], len(text) + 2 * np.arange(others + 1)])
+        row, shingles, _, digests = near_dedup.row_shingles(np.frombuffer(data, np.uint8), ends)
+        seen.add((shingles[row == 0].tobytes(), int(digests[0][0])))
+    assert len(seen) == 1
+
+
 def test_benchmark_leaks(spark):
     rnd = random.Random(6)
     text = lambda n: " ".join(f"q{rnd.randrange(3000)}" for _ in range(n))
