@@ -5,7 +5,7 @@ Distinct lines are hashed to 128 bits and spread over shards. Each shard holds
 a minimal perfect hash over its lines with two compact arrays beside it, a
 fingerprint and a count of documents. Documents send the hashes of their
 lines to the shards and get back those found often enough; line texts are
-never joined. Probes are dealt by shard and by document, so a line that a
+never joined. Probes are dealt by shard and by input batch, so a line that a
 third of all documents hold does not burden one task.
 
 NULL and empty texts are one empty line. Lines without any character other
@@ -17,11 +17,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,45 +92,51 @@ def frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     parts = max(8, 1 + (size["held"] or 0) // (shards * PROBES_PER_GROUP))
     index = stored(build_index(counts, shards), "line-index")
 
+    kind = docs.schema["doc_id"].dataType
+    question = T.StructType([
+        T.StructField("shard", T.IntegerType()), T.StructField("part", T.IntegerType()),
+        T.StructField("doc_ids", T.ArrayType(kind)), T.StructField("sizes", T.BinaryType()),
+        T.StructField("keys", T.BinaryType())])
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: dict[str, list] = {"shard": [], "part": [], "doc_id": [], "keys": []}
-            ids, part = batch.column(0), batch.column(2).to_pylist()
-            rows = []
-            for i, text in enumerate(_rows(batch.column(1))):
-                keys = np.frombuffer(b"".join({line_hash(line) for line in text.split(b"\n")}), KEY)
-                shard = (keys["low"].view(np.int64) % shards).astype(np.int64)
-                for s in np.unique(shard).tolist():
-                    rows.append(i)
-                    out["shard"].append(s)
-                    out["part"].append(part[i])
-                    out["keys"].append(keys[shard == s].tobytes())
+        """One row per batch and shard: the documents that ask, how many keys each has, and the keys."""
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(batches):
+            lines = [b"".join({line_hash(line) for line in text.split(b"\n")}) for text in _rows(batch.column(1))]
+            keys = np.frombuffer(b"".join(lines), KEY)
+            owner = np.repeat(np.arange(len(lines)), [len(k) // KEY.itemsize for k in lines])
+            place = keys["low"].view(np.int64) % shards * len(lines) + owner
+            order = np.argsort(place, kind="stable")
+            asking, sizes = np.unique(place, return_counts=True)
+            shard, first = np.unique(asking // max(1, len(lines)), return_index=True)
+            bounds = np.append(first, len(asking))
+            at = np.concatenate([[0], np.cumsum(sizes)])[bounds]
+            keys, sizes = keys[order], sizes.astype(np.uint32)
+            ids = batch.column(0).take(pa.array(asking % max(1, len(lines))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out["shard"], pa.int32()), pa.array(out["part"], pa.int32()),
-                 ids.take(pa.array(rows, pa.int64())), pa.array(out["keys"], pa.binary())],
-                ["shard", "part", "doc_id", "keys"])
+                [pa.array(shard, pa.int32()), pa.array(np.full(len(shard), (task + number) % parts), pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids),
+                 pa.array([sizes[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary()),
+                 pa.array([keys[a:b].tobytes() for a, b in pairwise(at)], pa.binary())], question.names)
 
     def probe(asked: pa.Table, arrays: pa.Table) -> pa.Table:
-        if not len(asked) or not len(arrays):
-            return asked.select(["doc_id", "keys"]).slice(0, 0)
+        ids = pa.chunked_array([c.flatten() for c in asked["doc_ids"].chunks], asked["doc_ids"].type.value_type)
+        if not len(ids) or not len(arrays):
+            return pa.table({"doc_id": ids.slice(0, 0), "keys": pa.array([], pa.binary())})
         row = arrays.slice(0, 1).to_pylist()[0]
         slots = PerfectHash.from_bytes(row["slots"])
         prints, documents = np.frombuffer(row["prints"], np.uint64), np.frombuffer(row["documents"], np.uint32)
-        packed = asked["keys"].to_pylist()
-        keys = np.frombuffer(b"".join(packed), KEY)
+        keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), KEY)
         at = slots.index(keys["low"])
         often = (at >= 0) & (prints[at] == keys["high"]) & (documents[at] >= min_documents)
-        owner = np.repeat(np.arange(len(packed)), [len(k) // KEY.itemsize for k in packed])[often]
+        owner = np.repeat(np.arange(len(ids)), np.frombuffer(b"".join(asked["sizes"].to_pylist()), np.uint32))[often]
         rows, starts = np.unique(owner, return_index=True)
-        hits = np.split(keys[often], starts[1:]) if len(rows) else []
-        return pa.table({"doc_id": asked["doc_id"].take(pa.array(rows)),
-                         "keys": pa.array([h.tobytes() for h in hits], pa.binary())})
+        found, bounds = keys[often], np.append(starts, len(owner))
+        return pa.table({"doc_id": ids.take(pa.array(rows)),
+                         "keys": pa.array([found[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary())})
 
-    kind = docs.schema["doc_id"].dataType
     found = T.StructType([T.StructField("doc_id", kind), T.StructField("keys", T.BinaryType())])
-    asked = docs.select("doc_id", tx.input_text(docs).alias("text"),
-                        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part")).mapInArrow(
-        ask, T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("part", T.IntegerType()), *found]))
+    asked = docs.select("doc_id", tx.input_text(docs).alias("text")).mapInArrow(ask, question)
     copies = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     hits = asked.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInArrow(probe, found)
     return hits.groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
