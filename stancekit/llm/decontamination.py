@@ -166,8 +166,10 @@ def fit_space(docs: DataFrame, items: Items) -> None:
 
     def count(total: np.ndarray, numbers: np.ndarray, starts: np.ndarray) -> None:
         step = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(numbers))))
-        seen = np.unique(step * (size + 1) + numbers) % (size + 1)
-        total[:, 0] += np.bincount(seen, minlength=size + 1)
+        again = np.zeros(len(numbers), bool)
+        for back in range(1, min(STEP_WORDS, len(numbers))):
+            again[back:] |= (numbers[back:] == numbers[:-back]) & (step[back:] == step[:-back])
+        total[:, 0] += np.bincount(numbers[~again], minlength=size + 1)
         total[:size, 1] += len(starts) / size
 
     counted = _per_task(docs, items, count, 2)
@@ -243,9 +245,14 @@ def _search(docs: DataFrame, items: Items, item_type: T.DataType) -> DataFrame:
                         # The item may lie anywhere around the passage: try each place where it could start.
                         first = max(int(bounds[doc]), int(starts[step]) - size)
                         end = min(int(bounds[doc + 1]), int(starts[step]) + 2 * STEP_WORDS + size)
-                        for begin in range(first, max(first + 1, end - size + STEP_WORDS), STEP_WORDS):
-                            part = numbers[begin : min(end, begin + size + 2 * STEP_WORDS)].tolist()
-                            share, match = block.check(item, part)
+                        around = numbers[first:end]
+                        held = np.concatenate([[0], np.cumsum(block.member[item, around])])
+                        begins = np.arange(first, max(first + 1, end - size + STEP_WORDS), STEP_WORDS)
+                        ends = np.minimum(end, begins + size + 2 * STEP_WORDS)
+                        # No more words can be found in order than the place holds in any order.
+                        possible = held[ends - first] - held[begins - first] >= REWORDED * size
+                        for begin, stop in zip(begins[possible].tolist(), ends[possible].tolist()):
+                            share, match = block.check(item, numbers[begin:stop].tolist())
                             if match and share > best.get((doc, item), (0.0, 0))[0]:
                                 best[doc, item] = (share, begin - int(bounds[doc]))
                         done[doc, item] = step + max(1, size // STEP_WORDS // 2)
