@@ -21,10 +21,11 @@ def _stored(table: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for every node of the links ``(a, b)``.
 
-    The component is named by its smallest node. Each round gives every node an
-    order drawn anew, merges it into its first neighbour in that order, and
-    keeps only links between different groups, so the number of rounds grows
-    with the logarithm of the graph and not with its longest chain. A node with
+    The component is named by its smallest node. Each round merges every node into
+    its first neighbour in a random order and keeps only links between different
+    groups. The order is drawn anew every second round, so the number of rounds
+    grows with the logarithm of the graph and not with its longest chain, while
+    a star, whose first leaf becomes its new centre, ends in two. A node with
     many links is handled by aggregation, never gathered. NULL ends are ignored.
     """
     links = _stored(links.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL").distinct())
@@ -33,9 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.filter("a <> b")
     turn = 0
     while not links.isEmpty():
+        draw = F.lit(turn // 2)
         turn += 1
-        order = F.struct(F.xxhash64("b", F.lit(turn)).alias("h"), F.col("b").alias("to"))
-        own = F.struct(F.xxhash64("a", F.lit(turn)).alias("h"), F.col("a").alias("to"))
+        order = F.struct(F.xxhash64("b", draw).alias("h"), F.col("b").alias("to"))
+        own = F.struct(F.xxhash64("a", draw).alias("h"), F.col("a").alias("to"))
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         merged = _stored(both.groupBy("a").agg(F.min(order).alias("first"))
                          .select(F.col("a").alias("old"), F.least("first", own).getField("to").alias("new")))
