@@ -1,13 +1,15 @@
 """Finds passages of evaluation sets inside documents, also reworded ones.
 
-Documents are cut into overlapping passages. A distributed randomised singular
-value decomposition of their TF-IDF matrix, over the words of the evaluation
-items, gives a latent space: every task multiplies its passages with a random
-matrix, Spark adds the products up, and only a matrix of words by dimensions
-reaches Spark's driver. Passages near an item in that space are candidates.
-A candidate counts when the longest common subsequence of words covers most of
-the item, or a smaller share together with the item's answer, its last
-sentence.
+A document holds an item when the longest common subsequence of words of the
+item and some place in the document covers most of the item, or a smaller share
+together with the item's answer, its last sentence. Places begin every
+``STEP_WORDS`` words and are a little longer than the item.
+
+Few places need that comparison. A match leaves out a limited number of an
+item's words, so of any larger choice of its words some stand at the place.
+For each stretch of text the choice falls on the words that are rarest there,
+and only places that hold enough of them are compared. This skips no place that
+could match, however often a passage or its words occur.
 
 The evaluation set is read in blocks of ``ITEM_BLOCK`` items, so what a task
 holds is bounded; every block is searched in all documents. Items of under
@@ -31,14 +33,11 @@ from stancekit.llm import text as tx
 
 ITEM_BLOCK = 500
 MIN_ITEM_WORDS = 8
-STEP_WORDS = 8          # passages begin every 8 words and are 16 words long
-PART_WORDS = 32         # long items are placed in the latent space in parts of this size
-COMMON = 0.003          # words in more than this share of all steps say nothing about a passage's topic
-DIMENSIONS = 64
-EXTRA_DIMENSIONS = 8
-CANDIDATE_COSINE = 0.35
+STEP_WORDS = 8          # places begin every 8 words and are 16 words longer than the item
 COPIED = 0.8            # share of an item's words, in order, that makes a copy
 REWORDED = 0.6          # share that needs the answer as well
+CHOSEN_SHARE = 0.1      # share of an item's words that a place must hold among the chosen rare ones
+HELD_AT_ONCE = 1 << 21  # word places looked at in one step
 
 
 def common_subsequence(pattern: dict[int, int], full: int, words: list[int]) -> int:
@@ -71,10 +70,12 @@ class Items:
         self.member = np.zeros((len(keep), len(self.vocabulary) + 1), bool)
         for i, w in enumerate(self.words):
             self.member[i, w] = True
-        covered = np.array([min(len(w), 2 * STEP_WORDS) - STEP_WORDS // 2 * (len(w) < 3 * STEP_WORDS) for w in self.words])
-        self.needed = np.maximum(covered // 2, 2)
-        self.weights = np.ones(len(self.vocabulary), np.float32)
-        self.space = self.latent = None
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.lengths = self.sizes + 2 * STEP_WORDS
+        self.least = np.ceil(REWORDED * self.sizes - 1e-9).astype(np.int64)
+        self.chosen = np.maximum(CHOSEN_SHARE * self.sizes, 1).astype(np.int64)
+        self.all_words = np.concatenate([np.zeros(0, np.int64), *self.words]).astype(np.int64)
+        self.all_items = np.repeat(np.arange(len(keep)), self.sizes)
 
     @staticmethod
     def _places(words: list[int]) -> dict[int, int]:
@@ -88,26 +89,52 @@ class Items:
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == words, at, len(self.vocabulary))
 
-    def set_space(self, weights: np.ndarray, directions: np.ndarray) -> None:
-        """Take the word weights and latent directions, and place the items' parts in that space."""
-        self.weights = np.append(weights, 0).astype(np.float32)
-        self.space = (np.vstack([directions, np.zeros((1, directions.shape[1]))]) * self.weights[:, None]).astype(np.float32)
-        parts = [(i, w[a : a + PART_WORDS]) for i, w in enumerate(self.words)
-                 for a in range(0, max(1, len(w) - PART_WORDS // 2), PART_WORDS)]
-        self.part_item = np.array([i for i, _ in parts], np.int64)
-        latent = np.array([self.space[w].sum(0) for _, w in parts], np.float32)
-        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-
-    def shares_words(self, numbers: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Whether passages hold enough of an item's words, in any order, for a match to be possible there.
-
-        Some passage lies within the item but for half a step, so it has at least half of the words it covers.
-        """
-        shared = np.zeros(len(starts), np.int64)
-        for i in range(2 * STEP_WORDS):
-            at = starts + i
-            shared += self.member[items, numbers[np.minimum(at, len(numbers) - 1)]] & (at < len(numbers))
-        return shared >= self.needed[items]
+    def places_to_compare(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield (row, item, begin, end) arrays of all places with enough of an item's words, in any order, to match."""
+        count = np.bincount(numbers, minlength=len(self.vocabulary) + 1)
+        order = np.lexsort((count[self.all_words], self.all_items))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        rare = order[rank < np.repeat(self.sizes - self.least + self.chosen, self.sizes)]
+        pairs = np.unique(self.all_words[rare] * len(self.ids) + self.all_items[rare])
+        words, items = np.divmod(pairs, len(self.ids))
+        group = np.cumsum(np.bincount(items, count[words], len(self.ids))) // HELD_AT_ONCE
+        for part in np.unique(group):
+            mine = group[items] == part
+            row, item, begin = self._rich_places(numbers, bounds, words[mine], items[mine])
+            end = np.minimum(begin + self.lengths[item], bounds[row + 1])
+            cuts = np.flatnonzero(np.diff(np.cumsum(end - begin) // HELD_AT_ONCE)) + 1
+            for some in np.split(np.arange(len(row)), cuts):
+                if len(some):
+                    size = end[some] - begin[some]
+                    first = np.cumsum(size) - size
+                    where = np.arange(size.sum()) + np.repeat(begin[some] - first, size)
+                    held = np.add.reduceat(self.member[np.repeat(item[some], size), numbers[where]], first, dtype=np.int64)
+                    some = some[held >= self.least[item[some]]]
+                    yield row[some], item[some], begin[some], end[some]
+
+    def _rich_places(self, numbers: np.ndarray, bounds: np.ndarray, words: np.ndarray, items: np.ndarray):
+        """Row, item and begin of the places that hold enough of the given (word, item) pairs; ``words`` ascend."""
+        first = np.searchsorted(words, np.arange(len(self.vocabulary) + 2))
+        sizes = np.diff(first)
+        at = np.flatnonzero(sizes[numbers] > 0)
+        size = sizes[numbers[at]]
+        item = items[np.arange(size.sum()) + np.repeat(first[numbers[at]] - np.cumsum(size) + size, size)]
+        order = np.argsort(item.astype(np.int16), kind="stable")
+        item, at = item[order], np.repeat(at, size)[order]
+        row = np.searchsorted(bounds, at, side="right") - 1
+        # A place is named by the first of its hits: it begins after the hit before and reaches the last one needed.
+        last = np.arange(len(at)) + self.chosen[item] - 1
+        same = np.append(False, (item[1:] == item[:-1]) & (row[1:] == row[:-1]))[: len(at)]
+        low = np.maximum(bounds[row], np.where(same, np.append(0, at[:-1] + 1)[: len(at)], 0))
+        hit = np.flatnonzero(last < len(at))
+        last = last[hit]
+        hit, last = (x[(item[last] == item[hit]) & (row[last] == row[hit])] for x in (hit, last))
+        row, item = row[hit], item[hit]
+        start = bounds[row]
+        low = -(-(np.maximum(low[hit], at[last] - self.lengths[item] + 1) - start) // STEP_WORDS)
+        many = np.maximum((at[hit] - start) // STEP_WORDS - low + 1, 0)
+        step = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+        return np.repeat(row, many), np.repeat(item, many), np.repeat(start, many) + STEP_WORDS * step
 
     def check(self, item: int, words: list[int]) -> tuple[float, bool]:
         """Share of the item found in order, and whether its answer is there too."""
@@ -119,99 +146,6 @@ class Items:
         return share, found == len(answer)
 
 
-def passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every step of ``STEP_WORDS`` words, and the steps' bounds per row."""
-    steps = -(-np.diff(bounds) // STEP_WORDS)
-    at = np.concatenate([[0], np.cumsum(steps)])
-    inner = np.arange(at[-1]) - np.repeat(at[:-1], steps)
-    return np.repeat(bounds[:-1], steps) + inner * STEP_WORDS, at
-
-
-def _per_task(docs: DataFrame, items: Items, add, columns: int) -> np.ndarray:
-    """Sum over all documents of a (words x columns) matrix that ``add`` builds up task by task."""
-    size = len(items.vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    schema = "part int, word long, row binary"
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + 1, columns))
-        for batch in batches:
-            for _, _, data, offsets in tx.chunks(batch.column(0)):
-                words, bounds = tx.lower_words(data, offsets)
-                if len(words):
-                    add(total, shared.value.numbers(words), passages(bounds)[0])
-        rows = np.flatnonzero(total[:size].any(1))
-        yield pa.RecordBatch.from_arrays([pa.array((rows % 64).astype(np.int32)), pa.array(rows, pa.int64()),
-                                          pa.array([total[r].tobytes() for r in rows], pa.binary())], ["part", "word", "row"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for word, row in zip(batch["word"].to_pylist(), batch["row"].to_pylist()):
-                totals[word] = totals.get(word, 0) + np.frombuffer(row)
-        yield pa.RecordBatch.from_pydict({
-            "part": pa.array([w % 64 for w in totals], pa.int32()), "word": pa.array(list(totals), pa.int64()),
-            "row": pa.array([t.tobytes() for t in totals.values()], pa.binary())})
-
-    summed = docs.select(tx.input_text(docs).alias("text")).mapInArrow(work, schema).groupBy("part").applyInArrow(add_up, schema)
-    out = np.zeros((size, columns))
-    for row in summed.collect():
-        out[row["word"]] = np.frombuffer(row["row"])
-    return out
-
-
-def fit_space(docs: DataFrame, items: Items) -> None:
-    """Word weights and latent directions from all passages of all documents."""
-    size = len(items.vocabulary)
-
-    def count(total: np.ndarray, numbers: np.ndarray, starts: np.ndarray) -> None:
-        step = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(numbers))))
-        again = np.zeros(len(numbers), bool)
-        for back in range(1, min(STEP_WORDS, len(numbers))):
-            again[back:] |= (numbers[back:] == numbers[:-back]) & (step[back:] == step[:-back])
-        total[:, 0] += np.bincount(numbers[~again], minlength=size + 1)
-        total[:size, 1] += len(starts) / size
-
-    counted = _per_task(docs, items, count, 2)
-    share = (counted[:, 0] + 1) / (counted[:, 1].sum() + 2)
-    weights = np.where(share > max(COMMON, 2 / (counted[:, 1].sum() + 2)), 0, -np.log(share))
-    columns = min(DIMENSIONS + EXTRA_DIMENSIONS, size)
-    draw = np.random.default_rng(5).standard_normal((size, columns))
-    start = np.vstack([draw * weights[:, None], np.zeros((1, columns))]).astype(np.float32)
-
-    informative = np.append(weights > 0, False)
-
-    def multiply(total: np.ndarray, numbers: np.ndarray, starts: np.ndarray) -> None:
-        known = np.flatnonzero(informative[numbers])
-        if not len(known):
-            return
-        step = (np.searchsorted(starts, known, side="right") - 1)
-        first = np.flatnonzero(np.diff(step, prepend=-1))
-        product = np.add.reduceat(start[numbers[known]], first)
-        product = np.repeat(product, np.diff(np.append(first, len(known))), axis=0)
-        order = np.argsort(numbers[known], kind="stable")
-        ranked = numbers[known][order]
-        edge = np.flatnonzero(np.diff(ranked, prepend=-1))
-        total[ranked[edge]] += np.add.reduceat(product[order], edge)
-
-    product = _per_task(docs, items, multiply, columns) * weights[:, None]
-    directions, _, _ = np.linalg.svd(product, full_matrices=False)
-    items.set_space(weights, directions[:, :DIMENSIONS])
-
-
-def latent_sums(items: Items, numbers: np.ndarray, starts: np.ndarray, steps: np.ndarray,
-                together: np.ndarray) -> np.ndarray:
-    """Latent vectors of the passages that begin at some steps: the step's words and the next step's."""
-    ends = np.append(starts, len(numbers))
-    last = ends[steps + 1 + together[steps]]
-    size = last - starts[steps]
-    where = np.repeat(starts[steps] - np.cumsum(size) + size, size) + np.arange(size.sum())
-    owner = np.repeat(np.arange(len(steps)), size)
-    told = items.weights[numbers[where]] > 0
-    where, owner = where[told], owner[told]
-    return np.add.reduceat(items.space[numbers[where]], np.flatnonzero(np.diff(owner, prepend=-1)))
-
-
 def _search(docs: DataFrame, items: Items, item_type: T.DataType) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
     item_kind = to_arrow_type(item_type)
@@ -225,37 +159,12 @@ def _search(docs: DataFrame, items: Items, item_type: T.DataType) -> DataFrame:
                 if not len(words):
                     continue
                 numbers = block.numbers(words)
-                starts, at = passages(bounds)
-                row = tx.rows_of(at)
-                together = np.append(row[1:] == row[:-1], False)
-                told = np.add.reduceat(block.weights[numbers] > 0, starts, dtype=np.int64)
-                told[:-1] += told[1:] * together[:-1]
-                telling = np.flatnonzero(told)
                 best: dict[tuple[int, int], tuple[float, int]] = {}
-                done: dict[tuple[int, int], int] = {}
-                for cut in range(0, len(telling), 4096):
-                    steps = telling[cut : cut + 4096]
-                    vectors = latent_sums(block, numbers, starts, steps, together)
-                    near = np.argwhere(vectors @ block.latent.T >= CANDIDATE_COSINE * np.linalg.norm(vectors, axis=1)[:, None])
-                    near = np.stack([steps[near[:, 0]], block.part_item[near[:, 1]]], axis=1)
-                    for step, item in near[block.shares_words(numbers, starts[near[:, 0]], near[:, 1])].tolist():
-                        doc, size = int(row[step]), len(block.words[item])
-                        if done.get((doc, item), -1) > step:
-                            continue
-                        # The item may lie anywhere around the passage: try each place where it could start.
-                        first = max(int(bounds[doc]), int(starts[step]) - size)
-                        end = min(int(bounds[doc + 1]), int(starts[step]) + 2 * STEP_WORDS + size)
-                        around = numbers[first:end]
-                        held = np.concatenate([[0], np.cumsum(block.member[item, around])])
-                        begins = np.arange(first, max(first + 1, end - size + STEP_WORDS), STEP_WORDS)
-                        ends = np.minimum(end, begins + size + 2 * STEP_WORDS)
-                        # No more words can be found in order than the place holds in any order.
-                        possible = held[ends - first] - held[begins - first] >= REWORDED * size
-                        for begin, stop in zip(begins[possible].tolist(), ends[possible].tolist()):
-                            share, match = block.check(item, numbers[begin:stop].tolist())
-                            if match and share > best.get((doc, item), (0.0, 0))[0]:
-                                best[doc, item] = (share, begin - int(bounds[doc]))
-                        done[doc, item] = step + max(1, size // STEP_WORDS // 2)
+                for places in block.places_to_compare(numbers, bounds):
+                    for doc, item, begin, end in zip(*(x.tolist() for x in places)):
+                        share, match = block.check(item, numbers[begin:end].tolist())
+                        if match and share > best.get((doc, item), (0.0, 0))[0]:
+                            best[doc, item] = (share, begin - int(bounds[doc]))
                 for (doc, item), (share, begin) in sorted(best.items()):
                     rows.append(lo + doc)
                     found.append((block.ids[item], share, begin))
@@ -291,7 +200,6 @@ def _add_block(found: DataFrame, docs: DataFrame, block: list[tuple], kind: T.Da
     items = Items(block)
     if not items.ids:
         return found
-    fit_space(docs, items)
     return found.unionByName(_search(docs, items, kind))
 
 

@@ -180,6 +180,17 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leak_that_a_third_of_the_documents_hold(spark):
+    rnd = random.Random(9)
+    text = lambda n: " ".join(f"q{rnd.randrange(3000)}" for _ in range(n))
+    passage = " ".join(f"leaked{i}" for i in range(30))
+    rows = [(i, f"{text(80)} {passage} {text(80)}" if i % 3 == 0 else text(190)) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("hot", passage), ("other", text(30))], "item_id string, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, "hot") for i in range(0, 150, 3)}
+
+
 def test_quality_model_learns(spark):
     rnd = random.Random(1)
     good = lambda: " ".join(rnd.choice("river stone tree cloud hill".split()) for _ in range(40))
