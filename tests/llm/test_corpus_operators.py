@@ -191,6 +191,20 @@ def test_leak_that_a_third_of_the_documents_hold(spark):
     assert found == {(i, "hot") for i in range(0, 150, 3)}
 
 
+def test_leak_with_other_names_is_found(spark):
+    rnd = random.Random(4)
+    text = lambda n: [f"q{rnd.randrange(200)}" for _ in range(n)]
+    items = [text(24) for _ in range(40)]
+    for i, words in enumerate(items):
+        for k in range(6):
+            words.insert(5 * k, f"name{i}x{k}")
+    rows = [(i, " ".join(text(90 + i % 8) + [w.replace("name", "other") for w in words] + text(60))) for i, words in enumerate(items)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(40)}
+
+
 def test_quality_model_learns(spark):
     rnd = random.Random(1)
     good = lambda: " ".join(rnd.choice("river stone tree cloud hill".split()) for _ in range(40))
