@@ -4,7 +4,8 @@ Byte-pair tokenizers first cut a text into pieces (words, numbers, runs of
 signs, white space) and encode each piece by itself. Most pieces repeat, so
 the cutting is done here for whole batches with numpy, and the tokenizer sees
 only pieces that the worker has not met yet. The two common piece rules are
-recognised from the tokenizer's file. Texts with characters beyond Latin-1 and
+recognised from the tokenizer's file. Texts with characters beyond Latin-1,
+texts that hold one of the tokenizer's added tokens (such as an end marker) and
 tokenizers with other rules are encoded whole by the tokenizer. Either way the
 ids are those that the tokenizer gives for the whole text.
 """
@@ -80,7 +81,6 @@ class TokenIds:
         with open(path, encoding="utf-8") as f:
             rules = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         split = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
         self.lower = False
         if rules["pre_tokenizer"] == BYTE_PIECES and not rules["normalizer"]:
@@ -90,6 +90,9 @@ class TokenIds:
             self.cut, self.lower = word_pieces, True
         else:
             self.cut = None
+        self.added = [t["content"].encode() for t in rules["added_tokens"]]
+        if any(t["normalized"] for t in rules["added_tokens"]):
+            self.cut = None     # such tokens may be spelled in other ways in the text
         self._forget()
 
     def _forget(self) -> None:
@@ -140,10 +143,21 @@ class TokenIds:
         take = np.arange(total[-1]) + np.repeat(self.start[spot][which] - total[:-1], size)
         return self.pool[take], total[np.searchsorted(starts, rows)]
 
+    def _with_added_tokens(self, data: np.ndarray) -> np.ndarray:
+        """Places where the bytes of an added token begin."""
+        body, found = data.tobytes(), []
+        for token in self.added:
+            at = body.find(token)
+            while at >= 0:
+                found.append(at)
+                at = body.find(token, at + 1)
+        return np.array(found, np.int64)
+
     def encode(self, column: pa.Array):
         """Yield (first row, ids, bounds) for successive ranges of rows; row i's ids lie between bounds i and i+1."""
         for lo, hi, data, offsets in tx.chunks(column):
-            wide = np.unique(np.searchsorted(offsets, np.flatnonzero(data >= 0xC4), side="right") - 1)
+            whole = np.concatenate([np.flatnonzero(data >= 0xC4), self._with_added_tokens(data)])
+            wide = np.unique(np.searchsorted(offsets, whole, side="right") - 1)
             if self.cut is None:
                 wide = np.arange(hi - lo)
             if not len(wide):

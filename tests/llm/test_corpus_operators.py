@@ -27,6 +27,7 @@ def odd_texts() -> list[str | None]:
     shared = "this long passage of plain words stands in several of the texts and is longer than a hundred bytes in all"
     texts = [" ".join(rnd.choice(vocabulary) for _ in range(rnd.randrange(1, 60))) for _ in range(30)]
     texts += [f"start {i} {shared} end {i}\n  Menu LINE \nlast" for i in range(12)]
+    texts += ["one <|endoftext|> two", "<|startoftext|>été<|endoftext|><|endoftext|>"]
     texts += [None, "", "\n\n", " \t ", "a " * 3000, "released under the MIT License.", "é" * 150, "é" * 150]
     return texts + texts[:3]
 
