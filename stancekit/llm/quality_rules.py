@@ -12,8 +12,10 @@ alike. Extra columns pass through; a column named like a result is replaced.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,24 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"[#*$%&|<>]"[1:-1])] = True
 
 
+@lru_cache(maxsize=1)
+def letter_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For every Unicode character, whether it is a letter and whether it is a capital."""
+    chars = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    return np.strings.isalpha(chars), np.strings.isupper(chars)
+
+
+def code_points(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The characters of two to four UTF-8 bytes that begin at some places."""
+    lead = data[at].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    char = lead & (0x7F >> size)
+    for i in range(1, 4):
+        more = size > i
+        char[more] = char[more] << 6 | data[at[more] + i] & 0x3F
+    return char
+
+
 class Block:
     """The texts of some rows with the measures the rules ask for, each computed once."""
 
@@ -99,8 +119,14 @@ class Block:
         return tx.totals(np.cumsum(edges[:-1]) > 0, bounds)
 
     def upper_share(self) -> np.ndarray:
-        upper = self.count_bytes((self.data >= 0x41) & (self.data <= 0x5A))
-        return upper / np.maximum(upper + self.count_bytes((self.data >= 0x61) & (self.data <= 0x7A)), 1)
+        """Share of capitals among the letters of all scripts."""
+        letters, capitals = ((self.data | 0x20) >= 0x61) & ((self.data | 0x20) <= 0x7A), (self.data >= 0x41) & (self.data <= 0x5A)
+        at = np.flatnonzero(self.data >= 0xC0)
+        if len(at):
+            chars = code_points(self.data, at)
+            is_letter, is_capital = letter_tables()
+            letters[at], capitals[at] = is_letter[chars], is_capital[chars]
+        return self.count_bytes(capitals) / np.maximum(self.count_bytes(letters), 1)
 
     def rows(self, keep: np.ndarray) -> Block:
         """A block of only the flagged rows."""

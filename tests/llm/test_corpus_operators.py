@@ -107,6 +107,13 @@ def test_quality_rules(docs, texts):
     assert kept == {i for i, (why, _) in judged.items() if why is None} and kept
 
 
+def test_acronym_in_other_scripts_is_not_shouting(spark):
+    rows = [(i, " ".join(f"{a}{b}" for a in letters for b in letters) + " NATO")
+            for i, letters in enumerate(["абвгдежз", "αβγδεζηθ", "ابتثجحخد", "가나다라마바사아", "ABCDEFGH", "АБВГДЕЖЗ", "ÀÉÎÕÜÇÑØ"])]
+    judged = by_id(quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string")), "rejected_by")
+    assert judged == {i: (None if i < 4 else "shouting",) for i in range(7)}
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_out):
     path = tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(docs, tmp_out + "/ids", path)
