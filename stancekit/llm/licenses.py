@@ -5,6 +5,8 @@ text streams through it word by word, which gives, for each position, the
 longest run of words ending there that some template holds. Long runs are then
 chained in order, so a notice with changed or missing words still counts, and
 each template is scored by the share of its words that the best chain covers.
+Some licences differ in one telling word, such as a version or "lesser"; a
+notice gets a label only when it has the same telling words as the template.
 
 Words are runs of letters and digits; A-Z count as a-z. Only places where
 three words in a row occur in a template can start a match, and numpy finds
@@ -27,6 +29,13 @@ from stancekit.llm import text as tx
 # Short phrases that name a licence by themselves.
 PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc")]
 
+GNU = [("gpl-2", "general", "2"), ("gpl-3", "general", "3"), ("lgpl-2", "lesser general", "2 1"),
+       ("lgpl-2", "library general", "2"), ("lgpl-3", "lesser general", "3"), ("agpl-3", "affero general", "3")]
+CREATIVE_COMMONS = [
+    ("cc-by", "attribution"), ("cc-by-sa", "attribution sharealike"), ("cc-by-nd", "attribution noderivatives"),
+    ("cc-by-nc", "attribution noncommercial"), ("cc-by-nc-sa", "attribution noncommercial sharealike"),
+    ("cc-by-nc-nd", "attribution noncommercial noderivatives")]
+
 # Opening words of common licence notices.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
@@ -35,14 +44,24 @@ NOTICES = [
                  "with the license you may obtain a copy of the license at"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
             "the following conditions are met"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-              "public license as published by the free software foundation either version 3 of the license"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
+    *[(label, f"licensed under the gnu {name} public license version {version}") for label, name, version in GNU],
+    *[(label, "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+              f"{name} public license as published by the free software foundation either version {version} of the license")
+      for label, name, version in GNU],
+    *[(label, f"this work is licensed under a creative commons {name} 4 0 international license")
+      for label, name in CREATIVE_COMMONS],
 ]
 
+# Words that tell licences of one family apart, with what they stand for; "gnu library" is an older name of "gnu lesser".
+VERSIONS = {"2": "2", "3": "3"}
+GNU_WORDS = VERSIONS | {"lesser": "lesser", "gnu library": "lesser", "affero": "affero"}
+TELLING = {
+    "apache": VERSIONS, "mpl": VERSIONS, "gpl": GNU_WORDS, "lgpl": GNU_WORDS, "agpl": GNU_WORDS,
+    "cc": {"noncommercial": "nc", "commercial": "nc", "sharealike": "sa", "alike": "sa", "noderivatives": "nd",
+           "noderivs": "nd", "derivatives": "nd", "derivs": "nd"},
+}
+
 SEED_WORDS = 3      # length of the shortest phrase
 CHAIN_WORDS = 4     # shortest run that a chain takes
 CHAIN_GAP = 8       # most text words between two runs of a chain
@@ -104,20 +123,27 @@ class SuffixAutomaton:
         return 0, 0
 
 
+def word_hashes(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return tx.lower_words(data, np.array([0, len(data)]))[0]
+
+
 class Scanner:
     """The automaton over hashed words, and what its templates stand for."""
 
     def __init__(self):
         entries = [*PHRASES, *NOTICES]
-        encoded = " ".join(text for _, text in entries).encode()
-        data = np.frombuffer(encoded, np.uint8)
-        words, _ = tx.lower_words(data, np.array([0, len(data)]))
+        words = word_hashes(" ".join(text for _, text in entries))
         sizes = [len(text.split()) for _, text in entries]
         self.words, ids = np.unique(words, return_inverse=True)
         cuts = np.cumsum(sizes)
         templates = [part.tolist() for part in np.split(ids, cuts[:-1])]
         self.labels, self.sizes = [label for label, _ in entries], sizes
         self.automaton = SuffixAutomaton(templates)
+        families = {name: {tuple(word_hashes(word).tolist()): sense for word, sense in senses.items()}
+                    for name, senses in TELLING.items()}
+        self.telling = [families.get(label.split("-")[0], {}) for label in self.labels]
+        self.told = [self.senses(t, word_hashes(text)) for t, (_, text) in enumerate(entries)]
         bounds = np.concatenate([[0], cuts])
         self.seeds = np.unique(tx.shingles(words, bounds, SEED_WORDS)[0])
         # Phrases that end where a state's runs end, with their lengths; shorter runs hang on the links.
@@ -140,21 +166,32 @@ class Scanner:
                     if size >= words_long:
                         found["places"].append((first + i + 1 - words_long, template))
 
-    def covered(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
-        """Per template, the largest share of its words that a chain of runs covers."""
+    def senses(self, template: int, words: np.ndarray) -> set[str]:
+        """What the telling words among some words stand for, in the family of a template's licence."""
+        telling, plain = self.telling[template], words.tolist()
+        return {telling[key] for key in [*zip(plain), *zip(plain, plain[1:])] if key in telling} if telling else set()
+
+    def covered(self, runs: list[tuple[int, int, int]], words: np.ndarray) -> tuple[dict[int, float], set[str]]:
+        """Per template, the largest share of its words that a chain of runs covers; and the labels of quoted notices."""
         best: dict[int, int] = {}
-        chains: dict[int, tuple[int, int, int]] = {}
+        named: set[str] = set()
+        chains: dict[int, tuple[int, int, int, int]] = {}
         for start, end, state in runs:
             for template in {t for t, _ in self.automaton.ends[state]}:
-                text_end, template_end, total = chains.get(template, (-CHAIN_GAP - 1, 0, 0))
+                text_end, template_end, total, origin = chains.get(template, (-CHAIN_GAP - 1, 0, 0, 0))
                 places = sorted(e for t, e in self.automaton.ends[state] if t == template)
                 after = [e for e in places if e - (end - start) >= template_end - max(0, text_end - start)]
                 if start - text_end > CHAIN_GAP or not after:
                     after, text_end, total = places, start, 0
+                    origin = max(0, end - places[0])
                 total += end - max(start, text_end)
-                chains[template] = (end, after[0], total)
+                chains[template] = (end, after[0], total, origin)
                 best[template] = max(best.get(template, 0), total)
-        return {t: min(1.0, n / self.sizes[t]) for t, n in best.items()}
+                size = self.sizes[template]
+                if total >= COVERED * size and self.told[template] == self.senses(
+                        template, words[origin : end + size - after[0]]):
+                    named.add(self.labels[template])
+        return {t: min(1.0, n / self.sizes[t]) for t, n in best.items()}, named
 
 
 @lru_cache(maxsize=1)
@@ -190,10 +227,10 @@ def find_licenses(text: pa.Array) -> pa.Array:
                 scan.scan(ids.tolist(), int(start - bounds[row]), found.setdefault(int(row), {"places": [], "runs": []}))
         for row, n_words in enumerate(np.diff(bounds).tolist()):
             seen = found.get(row, {"places": [], "runs": []})
-            covered = scan.covered(seen["runs"])
+            covered, noticed = scan.covered(seen["runs"], words[bounds[row] : bounds[row + 1]])
             places = [start for start, _ in seen["places"]]
             base = {scan.labels[t] for _, t in seen["places"]}
-            named = base | {scan.labels[t] for t, share in covered.items() if share >= COVERED}
+            named = base | noticed
             runs = seen["runs"] if named else []
             out.append((n_words, len(places), min(places, default=None), max(places, default=None),
                         ",".join(sorted(base)), ",".join(sorted(named)),

@@ -98,6 +98,25 @@ def test_changed_notice_is_still_found(spark):
     assert licenses.label_licenses(docs).first()["labels"] == "bsd"
 
 
+def test_licences_that_differ_in_one_word(spark):
+    long = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+            "License as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    creative = "This work is licensed under a Creative Commons {} International License."
+    cases = [("Licensed under the GNU General Public License version 2", "gpl-2"),
+             ("Licensed under the GNU General Public License, version 3.", "gpl-3"),
+             ("Licensed under the GNU Lesser General Public License version 3", "lgpl-3"),
+             (long.format("General", 2), "gpl-2"), (long.format("General", 3), "gpl-3"),
+             (long.format("Lesser General", 2.1), "lgpl-2"), (long.format("Library General", 2), "lgpl-2"),
+             (long.format("Affero General", 3), "agpl-3"), (long.replace("program", "library").format("General", 3), "gpl-3"),
+             (creative.format("Attribution 4.0"), "cc-by"),
+             (creative.format("Attribution-ShareAlike 4.0"), "cc-by-sa"),
+             (creative.format("Attribution-NonCommercial 4.0"), "cc-by-nc"),
+             (creative.format("Attribution-NonCommercial-ShareAlike 4.0"), "cc-by-nc-sa"),
+             (long.format("General", 2) + " " + long.format("General", 3), "gpl-2,gpl-3")]
+    docs = spark.createDataFrame([(i, f"Some words first. {t} More.") for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    assert by_id(licenses.label_licenses(docs), "labels") == {i: (label,) for i, (_, label) in enumerate(cases)}
+
+
 def test_quality_rules(docs, texts):
     judged = by_id(quality_rules.judge_documents(docs), "rejected_by", "text")
     assert len(judged) == len(texts)
