@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stancekit.ml.classifiers import OneClassFoldError, assign_folds
+from stancekit.operators import near_duplicates
 from stancekit.operators.components import connected_components
 from stancekit.operators.near_duplicates import near_duplicate_clusters
 from stancekit.sources.files import read_report, reader_for, write_report
@@ -62,3 +63,13 @@ def test_edited_copies_are_clustered(spark):
     docs = [("a", words), ("b", words), ("c", edited), ("d", [f"x{i}" for i in range(60)])]
     got = near_duplicate_clusters(spark.createDataFrame(docs, "id string, toks array<string>"), "id", "toks")
     assert sorted(map(tuple, got.collect())) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3)]
+
+
+def test_near_copies_unlike_the_first_of_their_bucket_are_linked(spark, monkeypatch):
+    signatures = {"a": [1, 1, 20, 21, 22, 23, 24, 25], "b": [1, 1, 3, 30, 3, 31, 3, 32], "c": [1, 1, 3, 33, 3, 34, 3, 35],
+                  "d": [1, 1, 5, 50, 5, 51, 5, 52], "e": [1, 1, 5, 53, 5, 54, 5, 55], "f": [1, 1, 60, 61, 62, 63, 64, 65]}
+    rows = spark.createDataFrame(list(signatures.items()), "id string, sig array<long>")
+    monkeypatch.setattr(near_duplicates, "signatures", lambda *_: rows)
+    docs = spark.createDataFrame([(k, [k]) for k in signatures], "id string, toks array<string>")
+    got = near_duplicates.near_duplicate_clusters(docs, "id", "toks", hashes=8, bands=4, threshold=0.5)
+    assert {r["id"]: r["cluster"] for r in got.collect()} == {"b": "b", "c": "b", "d": "d", "e": "d"}
