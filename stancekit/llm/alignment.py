@@ -24,6 +24,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +39,8 @@ from stancekit.llm.storage import stored
 from stancekit.llm.token_ids import tokenizer_path
 
 BLOCK_BYTES = 4 << 20
-KNOWN_WORDS = 300_000
-KNOWN_BYTES = 64 << 20
+KNOWN_WORDS = 1_000_000
+KNOWN_BYTES = 128 << 20
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps"]
 
 
@@ -61,11 +62,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def from_entries(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int) -> Csr:
     """A matrix from its entries in any order; entries of one place are added up."""
-    order = np.lexsort((columns, rows))
-    rows, columns, values = rows[order], columns[order], values[order]
-    first = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(columns, prepend=-1))
+    width = int(columns.max(initial=0)) + 1
+    place = rows.astype(np.int64) * width + columns
+    order = np.argsort(place, kind="stable")
+    place, values = place[order], values[order]
+    first = np.flatnonzero(np.diff(place, prepend=-1))
     values = np.add.reduceat(values, first) if len(first) else values
-    return Csr(np.searchsorted(rows[first], np.arange(height + 1)), columns[first], values)
+    return Csr(np.searchsorted(place[first], np.arange(height + 1) * width), place[first] % width, values)
 
 
 def multiply(left: Csr, right: Csr) -> Csr:
@@ -87,6 +90,52 @@ def byte_table() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Vocabulary:
+    """The bytes of each token id."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        parts = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.length = np.array([len(p) for p in parts])
+        self.start, self.body = np.cumsum(self.length) - self.length, np.frombuffer(b"".join(parts), np.uint8)
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        return self.body[ranges(self.start[ids], self.length[ids])]
+
+
+class Tokens(NamedTuple):
+    """The token ids of many words: where each word's begin, and the byte where each token ends."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def spelled_right(tokens: Tokens, vocabulary: Vocabulary, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each word's tokens give back its bytes."""
+    right = np.diff(np.append(0, tokens.ends)[tokens.starts]) == np.diff(starts)
+    same = vocabulary.spell(tokens.ids[right[tx.rows_of(tokens.starts)]]) == text[np.repeat(right, np.diff(starts))]
+    at = np.cumsum(np.append(0, np.diff(starts)[right]))
+    right[right] = tx.totals((~same).astype(np.int64), at) == 0
+    return right
+
+
+# The decimal digits of every number below 100,000, each followed by room for a sign.
+NUMBERS = np.array([b"%d" % i for i in range(100_000)], "S6").view(np.uint8).reshape(-1, 6)
+DIGITS = (NUMBERS > 0).sum(axis=1)
+
+
+def group_text(a: np.ndarray, group_a: np.ndarray, b: np.ndarray, group_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``a1,a2|b1;`` for all groups in order, and where each group begins (and the last ends)."""
+    ids, side = np.concatenate([a, b]), np.concatenate([group_a * 2, group_b * 2 + 1])
+    order = np.argsort(side, kind="stable")
+    ids, side = ids[order], side[order]
+    sign = np.where(np.diff(side, append=-1) == 0, ord(","), np.where(side % 2 == 0, ord("|"), ord(";")))
+    cells, digits = NUMBERS[ids], DIGITS[ids]
+    cells[np.arange(len(ids)), digits] = sign
+    ends = np.append(0, np.cumsum(digits + 1))
+    return cells[np.arange(6) <= digits[:, None]], ends[np.searchsorted(side, np.arange(0, side[-1] + 3 if len(side) else 1, 2))]
+
+
 class Aligner:
     """Aligns words and keeps what it found, for a byte-level BPE file (A) and a sentencepiece model (B)."""
 
@@ -97,11 +146,11 @@ class Aligner:
 
         self.a, self.b, table = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b), byte_table()
         self.a.encode_special_tokens = True
-        self.bytes_a = {i: bytes(table[c] for c in token) if all(c in table for c in token) else token.encode()
-                        for token, i in self.a.get_vocab().items()}
+        self.bytes_a = {i: bytes(table[c] for c in token) for token, i in self.a.get_vocab().items() if all(c in table for c in token)}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(pieces)]
+        self.bytes_b = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in enumerate(pieces)}
+        self.vocabularies = Vocabulary(self.bytes_a), Vocabulary(self.bytes_b)
         # Texts may be cut before a space only if no piece goes on from a word to the space after it.
         self.cuts = not any("▁" in p.lstrip("▁") for p in pieces)
         self._forget()
@@ -131,64 +180,68 @@ class Aligner:
         ends = np.sort(np.concatenate([inner, offsets[1:][np.diff(offsets) > 0]]))
         return starts, ends
 
-    def _tokens(self, ids: list[list[int]], length) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        flat = np.array([i for x in ids for i in x], np.int64)
-        return flat, np.cumsum([length(i) for i in flat.tolist()], dtype=np.int64), np.cumsum([0, *map(len, ids)])
-
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Align words that are new to this worker; each stands behind a space."""
         whole = [" " + w for w in words]
-        ids_a = [e.ids for e in self.a.encode_batch_fast(whole, add_special_tokens=False)]
-        ids_b = self.b.encode(words, num_threads=1)
-        right = np.array([b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y)) == w.encode()
-                          for x, y, w in zip(ids_a, ids_b, whole)], bool)
-        ids_a, ids_b = ([x if ok else [] for x, ok in zip(ids, right)] for ids in (ids_a, ids_b))
-        a, end_a, at_a = self._tokens(ids_a, lambda i: len(self.bytes_a[i]))
-        b, end_b, at_b = self._tokens(ids_b, lambda i: len(self.bytes_b[i]))
-        cover_a, cover_b = (Csr(np.append(0, e), np.arange(e[-1] if len(e) else 0), np.ones(e[-1] if len(e) else 0, np.int64))
-                            for e in (end_a, end_b))
-        overlaps = multiply(cover_a, transpose(cover_b, len(cover_a.columns)))
-
-        ends = np.intersect1d(end_a, end_b)
-        group_a, group_b = np.searchsorted(ends, end_a), np.searchsorted(ends, end_b)
-        word_a, word_b = tx.rows_of(at_a), tx.rows_of(at_b)
-        # Equal tokens of a word share a row, so that long runs of one token stay small.
-        rows, row = np.unique(word_a << 32 | a, return_inverse=True)
-        in_group = from_entries(row, group_a, np.ones(len(a), np.int64), len(rows))
-        of_group = from_entries(group_b, b, np.ones(len(b), np.int64), len(ends))
-        links = multiply(in_group, of_group)
-        of_word = np.searchsorted(rows[links.rows()] >> 32, np.arange(len(words) + 1))
+        text = np.frombuffer("".join(whole).encode(), np.uint8)
+        starts = np.cumsum([0, *(len(w.encode()) for w in whole)])
+        encoded = [e.ids for e in self.a.encode_batch_fast(whole, add_special_tokens=False)], self.b.encode(words, num_threads=1)
+        sides = []
+        for ids, vocabulary in zip(encoded, self.vocabularies):
+            at = np.cumsum([0, *map(len, ids)])
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, at[-1])
+            sides.append(Tokens(flat, at, np.cumsum(vocabulary.length[flat])))
+        right = np.logical_and(*(spelled_right(t, v, text, starts) for t, v in zip(sides, self.vocabularies)))
+        sizes = np.diff(starts) * right
+        for i, (tokens, vocabulary) in enumerate(zip(sides, self.vocabularies)):
+            ids = tokens.ids[right[tx.rows_of(tokens.starts)]]
+            sides[i] = Tokens(ids, np.cumsum(np.append(0, np.diff(tokens.starts) * right)), np.cumsum(vocabulary.length[ids]))
+        a, b = sides
+
+        n_bytes = int(sizes.sum())
+        cover_a, cover_b = (Csr(np.append(0, t.ends), np.arange(n_bytes), np.ones(n_bytes, np.int64)) for t in sides)
+        overlaps = multiply(cover_a, transpose(cover_b, n_bytes))
+
+        both = np.zeros(n_bytes + 1, np.int64)
+        for tokens in sides:
+            both[tokens.ends] += 1
+        ends = np.flatnonzero(both == 2)
+        before = np.cumsum(both == 2) - (both == 2)
+        group_a, group_b = before[a.ends], before[b.ends]
+        # Equal tokens of a group share a row, so that long runs of one token stay small.
+        rows, row = np.unique(group_a << 32 | a.ids, return_inverse=True)
+        in_group = from_entries(row, group_a, np.ones(len(row), np.int64), len(rows))
+        links = multiply(in_group, from_entries(group_b, b.ids, np.ones(len(b.ids), np.int64), len(ends)))
+        groups = np.searchsorted(ends, np.cumsum(np.append(0, sizes)), side="right")
+        of_word = links.starts[np.searchsorted(rows, groups << 32)]
         pairs = (rows[links.rows()] & 0xFFFFFFFF) << 32 | links.columns
 
-        def total(where: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return tx.totals(values, where)
-
-        group_ends = np.searchsorted(word_a[np.searchsorted(end_a, ends)], np.arange(len(words) + 1))
-        counts = np.stack([np.diff(at_a), np.diff(at_b), np.diff(group_ends), total(of_word, links.values),
-                           total(overlaps.starts[at_a], np.ones(len(overlaps.columns), np.int64))], axis=1)
-        names = ["%s|%s" % (",".join(map(str, x)), ",".join(map(str, y))) for x, y in zip(
-            np.split(a, np.flatnonzero(np.diff(group_a)) + 1), np.split(b, np.flatnonzero(np.diff(group_b)) + 1))] if len(a) else []
-        groups = [";".join(names[i:j]).encode() for i, j in zip(group_ends.tolist(), group_ends[1:].tolist())]
+        counts = np.stack([np.diff(a.starts), np.diff(b.starts), np.diff(groups), tx.totals(links.values, of_word),
+                           np.diff(overlaps.starts[a.starts])], axis=1)
+        body, at = group_text(a.ids, group_a, b.ids, group_b)
+        body, at = body.tobytes(), at[groups].tolist()
 
-        at = np.searchsorted(self.known, hashes)
-        self.place = np.insert(self.place, at, len(self.groups) + np.arange(len(words)))
-        self.known = np.insert(self.known, at, hashes)
-        self.groups += groups
+        spot = np.searchsorted(self.known, hashes)
+        self.place = np.insert(self.place, spot, len(self.groups) + np.arange(len(words)))
+        self.known = np.insert(self.known, spot, hashes)
+        self.groups += [body[i:j] for i, j in zip(at, at[1:])]
         self.right, self.counts = np.concatenate([self.right, right]), np.concatenate([self.counts, counts])
         self.links = Csr(np.concatenate([self.links.starts, self.links.starts[-1] + of_word[1:]]),
                          np.concatenate([self.links.columns, pairs]), np.concatenate([self.links.values, links.values]))
-        self.size += sum(map(len, groups)) + 16 * len(pairs)
+        self.size += len(body) + 16 * len(pairs)
 
-    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The place of each word among those aligned so far; new ones are aligned first."""
+    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the distinct words among those aligned so far, and which of them each word is."""
         if len(self.known) > KNOWN_WORDS or self.size > KNOWN_BYTES:
             self._forget()
         keys, first, which = np.unique(tx.span_hashes(tx.prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.known, assume_unique=True)
+        spot = np.searchsorted(self.known, keys)
+        new = np.append(self.known, 0)[spot] != keys
+        new[spot == len(self.known)] = True
         if new.any():
             body = data.tobytes()
             self.learn(keys[new], [body[i:j].decode() for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
-        return self.place[np.searchsorted(self.known, keys)][which]
+        return self.place[np.searchsorted(self.known, keys)], which
 
 
 @lru_cache(maxsize=1)
@@ -213,20 +266,22 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         for batch in batches:
             for lo, hi, data, offsets in tx.chunks(batch.column(1), BLOCK_BYTES):
                 starts, ends = known.words(data, offsets)
-                word, bounds = known.look_up(data, starts, ends), np.searchsorted(starts, offsets)
+                distinct, which = known.look_up(data, starts, ends)
+                word, bounds = distinct[which], np.searchsorted(starts, offsets)
                 bounds[-1] = len(starts)
                 wrong = tx.totals((~known.right[word]).astype(np.int64), bounds) > 0
                 counts = np.stack([np.where(wrong, 0, tx.totals(c, bounds)) for c in known.counts[word].T])
-                names = [b";".join(map(known.groups.__getitem__, word[i:j].tolist())) if j > i and not bad else None
+                names = [b"".join(map(known.groups.__getitem__, word[i:j].tolist()))[:-1] if j > i and not bad else None
                          for i, j, bad in zip(bounds.tolist(), bounds[1:].tolist(), wrong.tolist())]
                 digests = ["" if n is None else hashlib.sha256(n).hexdigest() for n in names]
 
-                row = tx.rows_of(bounds)
-                row, word = row[~wrong[row]], word[~wrong[row]]
-                sizes = np.diff(known.links.starts)[word]
-                take = ranges(known.links.starts[word], sizes)
+                sizes = np.diff(known.links.starts)[distinct]
+                take = ranges(known.links.starts[distinct], sizes)
                 pairs, place = np.unique(known.links.columns[take], return_inverse=True)
-                linked = from_entries(np.repeat(row, sizes), place, known.links.values[take], hi - lo)
+                row = tx.rows_of(bounds)
+                which, row = which[~wrong[row]], row[~wrong[row]]
+                again = ranges((np.cumsum(sizes) - sizes)[which], sizes[which])
+                linked = from_entries(np.repeat(row, sizes[which]), place[again], known.links.values[take][again], hi - lo)
                 at = linked.starts.tolist()
                 parts = [[x[i:j].astype(np.int32).tobytes() for i, j in zip(at, at[1:])] for x in (linked.columns, linked.values)]
                 none = pa.nulls(hi - lo, pa.list_(pa.int64()))
