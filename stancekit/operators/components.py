@@ -2,20 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stancekit.session import work_dir
-
-
-def _stored(table: DataFrame) -> DataFrame:
-    """Cut the lineage by writing the table to the shared folder, where lost executors do not matter."""
-    spark = table.sparkSession
-    path = work_dir(spark, "components", uuid.uuid4().hex)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+from stancekit.sources.files import settled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     a star, whose first leaf becomes its new centre, ends in two. A node with
     many links is handled by aggregation, never gathered. NULL ends are ignored.
     """
-    links = _stored(links.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL").distinct())
-    groups = _stored(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = settled(links.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL").distinct())
+    groups = settled(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                      .select("node", F.col("node").alias("group")))
     links = links.filter("a <> b")
     turn = 0
@@ -39,12 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         order = F.struct(F.xxhash64("b", draw).alias("h"), F.col("b").alias("to"))
         own = F.struct(F.xxhash64("a", draw).alias("h"), F.col("a").alias("to"))
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        merged = _stored(both.groupBy("a").agg(F.min(order).alias("first"))
+        merged = settled(both.groupBy("a").agg(F.min(order).alias("first"))
                          .select(F.col("a").alias("old"), F.least("first", own).getField("to").alias("new")))
         left, right = (merged.select(F.col("old").alias(f"old_{s}"), F.col("new").alias(s)) for s in ("x", "y"))
-        links = _stored(links.join(left, F.col("a") == F.col("old_x")).join(right, F.col("b") == F.col("old_y"))
+        links = settled(links.join(left, F.col("a") == F.col("old_x")).join(right, F.col("b") == F.col("old_y"))
                         .filter("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-        groups = _stored(groups.join(merged, F.col("group") == F.col("old"), "left")
+        groups = settled(groups.join(merged, F.col("group") == F.col("old"), "left")
                          .select("node", F.coalesce("new", "group").alias("group")))
     names = groups.groupBy("group").agg(F.min("node").alias("component"))
     return groups.join(names, "group").select("node", "component")

@@ -13,7 +13,7 @@ from stancekit.functions.filters import QUOTE_RE2, SARCASM_RE2, is_quote, is_sar
 from stancekit.functions.scalar import SQL_DAY, SQL_STATES, SQL_UNIT, epoch_day
 from stancekit.functions.text import clean_text, terms_sql, with_terms
 from stancekit.ml.vocabulary import frequent_terms
-from stancekit.operators import corpus, quality, versions
+from stancekit.operators import copying, corpus, quality, state_terms, versions
 from stancekit.operators.sampling import sample_by_key
 from stancekit.plans.modeling import corpus_table
 from stancekit.plans.workspace import Workspace
@@ -168,6 +168,17 @@ def upsert_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate and similarity
 
+def copying_author_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors who post the same text as others within an hour, by group."""
+    comments = Workspace(spark, tables_dir).table("comments").select("id", "body", "author", "created_utc", "retrieved_at")
+    return copying.copying_author_groups(versions.latest_versions(comments))
+
+
+def distinctive_state_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The terms that each state's commenters use more than those of all other states."""
+    return state_terms.distinctive_state_terms(corpus_table(Workspace(spark, tables_dir)))
+
+
 def approx_daily_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors per UTC day (exact on small days)."""
     from stancekit.operators.approx import approx_distinct_per_day

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stancekit.session import is_complete, list_files
+from stancekit.session import is_complete, list_files, work_dir
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -111,6 +111,14 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str,
     return spark.read.parquet(done)
 
 
+def settled(table: DataFrame, name: str = "steps") -> DataFrame:
+    """Write a step of a longer computation to the shared work folder and read it back, so later steps start there."""
+    spark = table.sparkSession
+    path = work_dir(spark, name, uuid.uuid4().hex)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 # Text comes back as written: outer spaces, quotes, line breaks, and empty apart from NULL.
 REPORT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                   "escape": '"', "nullValue": "\\N"}
