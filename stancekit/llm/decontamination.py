@@ -205,8 +205,9 @@ def _add_block(found: DataFrame, docs: DataFrame, block: list[tuple], kind: T.Da
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no evaluation item."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    name, = tx.unused_names(docs, "leak_id")
+    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,16 +72,21 @@ def build_index(counts: DataFrame, shards: int) -> DataFrame:
 
     def build(table: pa.Table) -> pa.Table:
         low, high = (table[c].to_numpy().view(np.uint64) for c in ("low", "high"))
-        slots = PerfectHash.build(low)
-        at = slots.index(low)
-        prints, documents = np.empty(len(low), np.uint64), np.empty(len(low), np.uint32)
-        prints[at], documents[at] = high, np.minimum(table["documents"].to_numpy(), COUNT_LIMIT)
+        held = np.minimum(table["documents"].to_numpy(), COUNT_LIMIT).astype(np.uint32)
+        # The perfect hash tells lines apart by half their hash; the rare ones that agree in it are listed beside it.
+        first = np.unique(low, return_index=True)[1]
+        other = np.setdiff1d(np.arange(len(low)), first)
+        slots = PerfectHash.build(low[first])
+        at = slots.index(low[first])
+        prints, documents = np.empty(len(first), np.uint64), np.empty(len(first), np.uint32)
+        prints[at], documents[at] = high[first], held[first]
         return pa.table({"shard": table["shard"][:1], "slots": [slots.to_bytes()],
-                         "prints": [prints.tobytes()], "documents": [documents.tobytes()]})
+                         "prints": [prints.tobytes()], "documents": [documents.tobytes()],
+                         "others": [np.stack([low[other], high[other], held[other].astype(np.uint64)], axis=1).tobytes()]})
 
     shard = F.pmod(F.col("low"), F.lit(shards)).cast("int").alias("shard")
     return counts.select(shard, "low", "high", "documents").groupBy("shard").applyInArrow(
-        build, "shard int, slots binary, prints binary, documents binary")
+        build, "shard int, slots binary, prints binary, documents binary, others binary")
 
 
 def frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -129,6 +134,8 @@ def frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
         keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), KEY)
         at = slots.index(keys["low"])
         often = (at >= 0) & (prints[at] == keys["high"]) & (documents[at] >= min_documents)
+        for low, high, held in np.frombuffer(row["others"], np.uint64).reshape(-1, 3):
+            often |= (keys["low"] == low) & (keys["high"] == high) & (held >= min_documents)
         owner = np.repeat(np.arange(len(ids)), np.frombuffer(b"".join(asked["sizes"].to_pylist()), np.uint32))[often]
         rows, starts = np.unique(owner, return_index=True)
         found, bounds = keys[often], np.append(starts, len(owner))
@@ -166,15 +173,17 @@ def without_lines(text: pa.Array, keys: pa.Array) -> pa.Array:
         ["text", "n_lines", "n_dropped"])
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, counts: bool = True) -> DataFrame:
     """All documents, their texts without the lines that ``min_documents`` documents hold.
 
-    ``text``, ``n_lines`` (before dropping) and ``n_dropped`` replace input columns of those names.
+    ``text`` and, with ``counts``, ``n_lines`` (before dropping) and ``n_dropped`` replace input columns of those names.
     """
-    shared = frequent_lines(docs, min_documents).select(F.col("doc_id").alias("_id"), F.col("keys").alias("_keys"))
-    joined = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    made = tx.with_fields(joined, without_lines(tx.input_text(docs), F.col("_keys")), ["text", "n_lines", "n_dropped"])
-    return made.drop("_id", "_keys")
+    id_name, keys_name = tx.unused_names(docs, "shared_in", "shared_keys")
+    shared = frequent_lines(docs, min_documents).select(F.col("doc_id").alias(id_name), F.col("keys").alias(keys_name))
+    joined = docs.join(shared, F.col("doc_id").eqNullSafe(F.col(id_name)), "left")
+    made = tx.with_fields(joined, without_lines(tx.input_text(docs), F.col(keys_name)),
+                          ["text", "n_lines", "n_dropped"] if counts else ["text"])
+    return made.drop(id_name, keys_name)
 
 
 def shared_line_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -321,8 +321,9 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
 
 def keep_one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The documents without near copies of smaller id; rows with a NULL id stay."""
-    extra = near_duplicates(docs, threshold).filter("doc_id <> group_id").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    name, = tx.unused_names(docs, "copy_id")
+    extra = near_duplicates(docs, threshold).filter("doc_id <> group_id").select(F.col("doc_id").alias(name))
+    return docs.join(extra, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

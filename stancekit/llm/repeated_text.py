@@ -253,9 +253,11 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     size = body.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 8 + size // SHARD_BYTES
     found = stored(repeated_anchors(body, shards), "anchors")
-    runs = stored(repeated_starts(body, found, 8 * shards), "repeats").select(F.col("doc_id").alias("_id"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, F.col("doc_id") == F.col("_id"), "left")
-    return tx.with_fields(joined, without_runs(tx.input_text(docs), F.col("_runs")), RESULT.names).drop("_id", "_runs")
+    id_name, runs_name = tx.unused_names(docs, "repeats_in", "repeat_runs")
+    runs = stored(repeated_starts(body, found, 8 * shards), "repeats").select(
+        F.col("doc_id").alias(id_name), F.col("runs").alias(runs_name))
+    joined = docs.join(runs, F.col("doc_id") == F.col(id_name), "left")
+    return tx.with_fields(joined, without_runs(tx.input_text(docs), F.col(runs_name)), RESULT.names).drop(id_name, runs_name)
 
 
 def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,6 +150,16 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, bounds
 
 
+def unused_names(table: DataFrame, *stems: str) -> list[str]:
+    """Column names that the table does not have yet."""
+    taken, out = {c.lower() for c in table.columns}, []
+    for name in stems:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def with_fields(docs: DataFrame, record: Column, names: list[str]) -> DataFrame:
     """Append a struct's fields as columns; they replace input columns of the same name."""
     taken = {n.lower() for n in names}

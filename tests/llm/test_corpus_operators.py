@@ -259,3 +259,33 @@ def test_empty_tables(spark, tmp_out):
                  licenses.label_licenses(docs), quality_rules.judge_documents(docs), packing.pack_documents(docs, path),
                  near_dedup.near_duplicates(docs), token_files.read_token_files(spark, tmp_out + "/ids")):
         assert made.count() == 0
+
+
+def test_lines_whose_hashes_agree_in_one_half(spark):
+    counts = spark.createDataFrame([(7, 1, 12), (7, 2, 3), (7, 3, 30), (8, 1, 10)], "low long, high long, documents long")
+    row = line_dedup.build_index(counts, 1).first()
+    others = np.frombuffer(row["others"], np.uint64).reshape(-1, 3)
+    assert len(others) == 2 and set(np.frombuffer(row["prints"], np.uint64)) | set(others[:, 1]) == {1, 2, 3}
+
+
+def test_lines_listed_beside_the_perfect_hash_are_found(spark, docs, monkeypatch):
+    want = by_id(line_dedup.drop_shared_lines(docs), "text", "n_dropped")
+
+    def all_beside(counts, shards):
+        rows = [[r["low"] % 2**64, r["high"] % 2**64, r["documents"]] for r in counts.collect()]
+        slots = PerfectHash.build(np.array([1], np.uint64)).to_bytes()
+        return spark.createDataFrame([(0, slots, bytes(8), bytes(4), np.array(rows, np.uint64).tobytes())],
+                                     "shard int, slots binary, prints binary, documents binary, others binary")
+
+    monkeypatch.setattr(line_dedup, "build_index", all_beside)
+    assert by_id(line_dedup.drop_shared_lines(docs), "text", "n_dropped") == want
+
+
+def test_columns_with_clashing_names(spark):
+    names = ["shared_in", "shared_keys", "copy_id", "leak_id", "repeats_in", "repeat_runs", "n_lines"]
+    rows = [(i, "menu\nsome words " + str(i), *range(7)) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    benchmark = spark.createDataFrame([("a", "nothing of this kind")], "item_id string, text string")
+    for made in (line_dedup.drop_shared_lines(docs, counts=False), near_dedup.keep_one_of_each(docs),
+                 decontamination.drop_leaks(docs, benchmark), repeated_text.drop_repeated_text(docs)):
+        assert {tuple(r[n] for n in names) for r in made.collect()} == {tuple(range(7))}
