@@ -9,6 +9,7 @@ as the next one's input. All stages but the last return the columns of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stancekit.llm.decontamination import drop_leaks
 from stancekit.llm.line_dedup import drop_shared_lines
@@ -26,7 +27,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that many documents share from all texts."""
-    return drop_shared_lines(docs).select(*docs.columns)
+    return drop_shared_lines(docs, counts=False).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from stancekit.ml.classifiers import OneClassFoldError, assign_folds
 from stancekit.operators import near_duplicates
 from stancekit.operators.components import connected_components
 from stancekit.operators.near_duplicates import near_duplicate_clusters
+from stancekit.plans.report_run import write_reports
 from stancekit.sources.files import read_report, reader_for, write_report
 from stancekit.sources.lines import parse_lines
 
@@ -73,3 +74,18 @@ def test_near_copies_unlike_the_first_of_their_bucket_are_linked(spark, monkeypa
     docs = spark.createDataFrame([(k, [k]) for k in signatures], "id string, toks array<string>")
     got = near_duplicates.near_duplicate_clusters(docs, "id", "toks", hashes=8, bands=4, threshold=0.5)
     assert {r["id"]: r["cluster"] for r in got.collect()} == {"b": "b", "c": "b", "d": "d", "e": "d"}
+
+
+def test_line_that_closes_the_list_around_it(spark):
+    # A made-up broken line.
+    lines = spark.createDataFrame([("f", 1, '{"id":"a"},"end"] junk'), ("f", 2, '{"id":"a"}')], "source_file string, line_no long, line string")
+    assert {r["line_no"]: r["reason"] for r in parse_lines(lines).collect()} == {1: "unparsable", 2: None}
+
+
+def test_reports_describe_the_rows_just_scored(spark, tmp_out):
+    for rows in (3, 20):
+        scored = spark.range(rows).selectExpr(
+            "cast(id as string) id", "id * 86400 created_utc", "'Ohio' author_flair_text", "id comment_score", "'s' submission_id",
+            "'t' title", "id submission_score", "1 pos", "0 neg")
+        found = {r["report"]: r["rows"] for r in write_reports(spark, scored, tmp_out + "/reports").collect()}
+        assert (found["time_data"], found["comment_score"], found["state_data"]) == (rows, rows, 1)
