@@ -44,7 +44,7 @@ PERCENT = 80
 SHARD_SHINGLES = 1 << 23
 SIZE_STEP = 1.05
 PIVOTS = 8
-SMALL_REGION = 64
+SMALL_REGION = 2048
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
