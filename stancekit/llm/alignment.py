@@ -38,9 +38,9 @@ from stancekit.llm import text as tx
 from stancekit.llm.storage import stored
 from stancekit.llm.token_ids import tokenizer_path
 
-BLOCK_BYTES = 4 << 20
-KNOWN_WORDS = 1_000_000
-KNOWN_BYTES = 128 << 20
+BLOCK_BYTES = 2 << 20
+KNOWN_WORDS = 300_000
+KNOWN_BYTES = 32 << 20
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps"]
 
 
