@@ -46,3 +46,7 @@ class Workspace:
     @property
     def model_path(self) -> str:
         return self.path("model")
+
+    def reports_path(self, fraction: float) -> str:
+        """Where the reports of a scored share of the corpus lie."""
+        return self.path(f"reports-{fraction}")
