@@ -139,6 +139,25 @@ def exact_auc(spark: SparkSession, scored: DataFrame, score: str, label: str) ->
     return p, n, float(ev.evaluate(data))
 
 
+def grouped_auc(scored: DataFrame, keys: list[str], score: str, label: str, ranges: int = 1000) -> DataFrame:
+    """Rows, rows of class 1 and exact area under the ROC curve per group; NULL where a group has one class only.
+
+    Equal scores are counted together first. Scores are then ranked within
+    narrow ranges, and the ranges among each other, so no task sorts a group.
+    """
+    cut = F.floor(F.col(score) * ranges)
+    points = scored.groupBy(*keys, cut.alias("__range"), F.col(score).alias("__score")).agg(
+        F.sum(F.col(label).cast("long")).alias("__p"), F.sum(1 - F.col(label).cast("long")).alias("__n"))
+    below = Window.partitionBy(*keys, "__range").orderBy("__score").rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("__p") * (F.coalesce(F.sum("__n").over(below), F.lit(0)) + F.col("__n") / 2)
+    per_range = points.withColumn("__won", won).groupBy(*keys, "__range").agg(*(F.sum(c).alias(c) for c in ("__p", "__n", "__won")))
+    lower = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("__won") + F.col("__p") * F.coalesce(F.sum("__n").over(lower), F.lit(0))
+    p, n = F.sum("__p"), F.sum("__n")
+    return per_range.withColumn("__won", won).groupBy(*keys).agg(
+        (p + n).alias("test_rows"), p.alias("target_rows"), F.when((p > 0) & (n > 0), F.sum("__won") / (p * n)).alias("auc"))
+
+
 def calibration_bins(scored: DataFrame, prob: str, label: str, bins: int = 10) -> DataFrame:
     """Rows, mean probability and label rate per probability bin (p = 1.0 falls in the last bin)."""
     b = F.least(F.floor(F.col(prob) * F.lit(bins)).cast("int"), F.lit(bins - 1))

@@ -82,7 +82,8 @@ def scoring_corpus(comments: DataFrame, submissions: DataFrame, with_author: boo
     return joined.select(*out)
 
 
-def attach_labels(comments: DataFrame, labels: DataFrame, targets: list[str] | None = None) -> DataFrame:
+def attach_labels(comments: DataFrame, labels: DataFrame, targets: list[str] | None = None,
+                  extra: list[str] | None = None) -> DataFrame:
     """Inner join of hand labels to comments on ``id = Input_id`` (exact string equality).
 
     A comment with k rows labelled in m rows gives k*m rows; quote and
@@ -90,17 +91,19 @@ def attach_labels(comments: DataFrame, labels: DataFrame, targets: list[str] | N
     """
     targets = targets or ["labeldjt"]
     lab = labels.select(F.col("Input_id").alias("comment_id"), *targets)
-    com = comments.select("id", "body")
+    com = comments.select("id", "body", *(extra or []))
     return com.join(lab, com["id"] == lab["comment_id"], "inner").drop("id")
 
 
-def training_set(comments: DataFrame, labels: DataFrame, target: str = "labeldjt") -> DataFrame:
+def training_set(comments: DataFrame, labels: DataFrame, target: str = "labeldjt",
+                 extra: list[str] | None = None) -> DataFrame:
     """Labelled comments as terms with 0/1 ``positive`` and ``negative`` targets.
 
     Rows with a NULL body are skipped; any label other than exactly ``1`` or
     ``-1`` (NULL, ``' 1'``, ``'1.0'``) gives 0 and 0 and the row stays.
+    ``extra`` names further columns of the comments to keep.
     """
-    joined = attach_labels(comments, labels, [target]).filter(F.col("body").isNotNull())
+    joined = attach_labels(comments, labels, [target], extra).filter(F.col("body").isNotNull())
     termed = with_terms(joined, "body", "terms")
     return termed.select(
         "comment_id",
@@ -108,6 +111,7 @@ def training_set(comments: DataFrame, labels: DataFrame, target: str = "labeldjt
         F.col(target).alias(target),
         positive_label(target).alias("positive"),
         negative_label(target).alias("negative"),
+        *(extra or []),
     )
 
 

@@ -13,7 +13,7 @@ from stancekit.functions.filters import QUOTE_RE2, SARCASM_RE2, is_quote, is_sar
 from stancekit.functions.scalar import SQL_DAY, SQL_STATES, SQL_UNIT, epoch_day
 from stancekit.functions.text import clean_text, terms_sql, with_terms
 from stancekit.ml.vocabulary import frequent_terms
-from stancekit.operators import copying, corpus, quality, state_terms, versions
+from stancekit.operators import copying, corpus, quality, state_terms, versions, withdrawal
 from stancekit.operators.sampling import sample_by_key
 from stancekit.plans.modeling import corpus_table
 from stancekit.plans.workspace import Workspace
@@ -166,6 +166,27 @@ def upsert_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_comments(Workspace(spark, tables_dir))
 
 
+def purge_withdrawn_comments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all tables without the comments that were deleted at the source; removed rows per id and table.
+
+    Covers comments, raw lines, labels, votes and the saved scoring corpus. The
+    cleaned tables lie in ``out_dir``; cleaned lines also have a ``comment_id``.
+    """
+    from stancekit.plans.modeling import corpus_table
+
+    ws = Workspace(spark, tables_dir)
+    out_dir = out_dir or ws.path("purged")
+    ids = withdrawal.withdrawn_ids(merged_comments(ws))
+    removed = withdrawal.purge({
+        "comments": (ws.table("comments"), "id"),
+        "comment_lines": (withdrawal.lines_with_ids(ws.table("comment_lines")), "comment_id"),
+        "sentiment_labels": (ws.table("sentiment_labels"), "Input_id"),
+        "label_votes": (ws.table("label_votes"), "Input_id"),
+        "scoring_corpus": (corpus_table(ws), "id"),
+    }, ids, out_dir)
+    return removed.filter("table_name <> 'scoring_corpus'")
+
+
 # ---------------------------------------------------------------- approximate and similarity
 
 def copying_author_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
