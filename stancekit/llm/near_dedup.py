@@ -10,12 +10,14 @@ and the similarity of their texts decides.
 Texts with the same words are collapsed first, however many there are. A near
 copy shares most of its shingles, so texts with too many shingles that stand in
 no other text are settled before any signature is drawn. The same bound rules
-out pairs before their texts are read. Within a bucket, members are compared
-with a leader rather than with each other; the leader is the text that meets the
-most others, which in a group of edited copies is the original. Members already
-known to belong together are not compared again, and buckets that hold several
-groups get new, more leaders until every pair is settled, so no link is lost and
-no group is gathered in one task.
+out pairs before their texts are read. Each text is first compared with one
+leader, the text of its buckets that meets the most others, which in a group of
+edited copies is the original. Texts of buckets that still hold several groups
+are then dealt anew by their rarest shingles, one of which alike texts must
+share, so texts with nothing but boilerplate in common do not meet. There, too,
+members are compared with leaders rather than with each other, and with more of
+them until every pair that agrees in a band is settled, so no link is lost and no
+group is gathered in one task.
 
 Shingle rarity is counted in a table of fixed size, which every task can hold;
 shingles that share a cell share its count, so in a very large corpus only
@@ -51,6 +53,7 @@ SHARD_SHINGLES = 1 << 23
 MORE_LEADERS = 32
 DRAWS = 1 << 15
 COMPARED_BYTES = 1 << 19
+WEIGHT_STEP = 1.05
 # How far frequency in the text and rarity in the corpus move a shingle's weight from 1. Copies make their
 # own shingles common, so with full weights the edited places would count most and part large groups.
 EMPHASIS = 0.05
@@ -242,20 +245,75 @@ def _may_be_alike(common: Column, weights: Column, threshold: float) -> Column:
     return common * (1 + 1 / threshold) + 0.001 >= weights
 
 
-def _pairs(members: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a member and a leader of its bucket that may be alike and are not known to belong together.
+def _met(members: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
+    """Members next to the leaders of their bucket that may be alike and are not known to belong together."""
+    lead = leaders.select(*(F.col(c).alias(f"lead_{c}") for c in ("bucket", "doc", "component", "weight", "common", "bands", "met")))
+    return members.join(lead, (F.col("bucket") == F.col("lead_bucket")) & (F.col("component") != F.col("lead_component"))
+                        & _may_be_alike(F.least("common", "lead_common"), F.col("weight") + F.col("lead_weight"), threshold))
 
-    Two texts that share several buckets meet only in that of the first band.
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("doc", "lead_doc").alias("a"), F.greatest("doc", "lead_doc").alias("b"),
+                      F.least("component", "lead_component").alias("ca"), F.greatest("component", "lead_component").alias("cb")).distinct()
+
+
+def _leaders(members: DataFrame, wanted: int, turn: int) -> DataFrame:
+    """Per bucket, up to ``wanted`` members that meet the most others."""
+    slot = F.pmod(F.xxhash64("doc", F.lit(turn)), F.lit(wanted))
+    first = F.struct(-F.col("met"), F.xxhash64("doc", F.lit(turn)), "doc")
+    return stored(members.groupBy("bucket", slot.alias("slot")).agg(
+        F.min_by(F.struct("doc", "component", "weight", "common", "bands", "met"), first).alias("l")).select("bucket", "l.*"), "leaders")
+
+
+def _regroup(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with the components that new links give them."""
+    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return members.join(merged, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
+
+
+def _weighed_shingles(body: DataFrame, rarity) -> DataFrame:
+    """Per text: its id and digest, the total weight of its shingles, and each one's hash and weight."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in tx.chunks(batch.column(1)):
+                row, shingles, count, digests = row_shingles(data, offsets)
+                weights = shingle_weights(count, rarity.value[cells(shingles)])
+                bounds = pa.array(np.searchsorted(row, np.arange(hi - lo + 1)), pa.int32())
+                each = pa.StructArray.from_arrays([pa.array(shingles.view(np.int64)), pa.array(weights)], ["shingle", "own_weight"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(lo, hi - lo), pa.array(digests[0].view(np.int64)),
+                     pa.array(np.bincount(row, weights, hi - lo)), pa.ListArray.from_arrays(bounds, each)],
+                    ["doc", "digest", "weight", "shingles"])
+
+    return body.select("id", "text").mapInArrow(spell, T.StructType([
+        T.StructField("doc", body.schema["id"].dataType), T.StructField("digest", T.LongType()),
+        T.StructField("weight", T.DoubleType()), T.StructField("shingles", T.ArrayType(T.StructType([
+            T.StructField("shingle", T.LongType()), T.StructField("own_weight", T.FloatType())])))]))
+
+
+def _rare_buckets(members: DataFrame, body: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Deal the members of open buckets anew: a bucket holds texts that share a rare shingle and have similar weights.
+
+    Two alike texts share one of the rarest shingles that make up ``1 - threshold`` of either's weight. ``common`` is
+    the weight of that shingle and all that are no rarer, the most that two texts can share which first meet there.
     """
-    lead = leaders.select(*(F.col(c).alias(f"lead_{c}") for c in ("bucket", "doc", "component", "weight", "common", "bands")))
-    met_before = reduce(Column.__or__, ((F.col("band") > i) & (F.col("bands")[i] == F.col("lead_bands")[i])
-                                        for i in range(BANDS - 1)))
-    return (members.join(lead, (F.col("bucket") == F.col("lead_bucket")) & (F.col("component") != F.col("lead_component"))
-                         & _may_be_alike(F.least("common", "lead_common"), F.col("weight") + F.col("lead_weight"), threshold)
-                         & ~met_before)
-            .select(F.least("doc", "lead_doc").alias("a"), F.greatest("doc", "lead_doc").alias("b"),
-                    F.least("component", "lead_component").alias("ca"), F.greatest("component", "lead_component").alias("cb"))
-            .distinct())
+    open_texts = members.select("doc", "component", "bands", "met").dropDuplicates(["doc", "bands"])
+    wanted = body.join(open_texts.select(F.col("doc").alias("id")).distinct(), "id", "left_semi")
+    texts = stored(_weighed_shingles(wanted, rarity).dropDuplicates(["doc", "digest"]), "shingles")
+    shingles = texts.select("doc", "digest", "weight", F.inline("shingles"))
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    rarer = Window.partitionBy("doc", "digest").orderBy(F.coalesce("texts", F.lit(1)), "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    placed = shingles.join(spread, "shingle", "left").withColumn(
+        "common", F.col("weight") - F.coalesce(F.sum("own_weight").over(rarer), F.lit(0)))
+    placed = placed.filter((F.col("texts") > 1) & (F.col("common") + 0.001 >= threshold * F.col("weight")))
+    weight_class = lambda w: F.floor(F.log(w) / F.log(F.lit(WEIGHT_STEP)))
+    placed = placed.select(
+        "doc", "weight", "common", "shingle",
+        F.explode(F.sequence(weight_class(F.col("weight") * threshold - 0.001), weight_class(F.col("weight")))).alias("class"))
+    return placed.filter(_may_be_alike(F.col("common"), F.col("weight") + F.greatest(
+        F.col("weight") * threshold - 0.001, F.pow(F.lit(WEIGHT_STEP), "class")), threshold)).select(
+        F.xxhash64("shingle", "class").alias("bucket"), "doc", "weight", "common").join(open_texts, "doc")
 
 
 def _open_members(members: DataFrame, threshold: float) -> DataFrame:
@@ -290,24 +348,29 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     members = stored(_open_members(stored(members, "signatures"), threshold)
                      .withColumn("met", F.sum("size").over(Window.partitionBy("doc"))).drop("size"), "buckets")
 
-    links, leaders_wanted, turn = None, 1, 0
-    while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("doc", F.lit(turn)), F.lit(leaders_wanted))
-        first = F.struct(-F.col("met"), F.xxhash64("doc", F.lit(turn)), "doc")
-        leaders = stored(members.groupBy("bucket", slot.alias("slot")).agg(
-            F.min_by(F.struct("doc", "component", "weight", "common", "bands"), first).alias("l")).select("bucket", "l.*"), "leaders")
-        pairs = stored(_pairs(members, leaders, threshold), "pairs")
-        left = pairs.join(body.withColumnRenamed("text", "text_a"), F.col("a") == F.col("id")).drop("id")
+    def alike(pairs: DataFrame) -> DataFrame:
+        left = stored(pairs, "pairs").join(body.withColumnRenamed("text", "text_a"), F.col("a") == F.col("id")).drop("id")
         both = left.join(body.withColumnRenamed("text", "text_b"), F.col("b") == F.col("id")).drop("id")
-        alike = both.select("ca", "cb", similarity(rarity)("text_a", "text_b").alias("similarity"))
-        found = stored(alike.filter(F.col("similarity") >= threshold).select(
+        measured = both.select("ca", "cb", similarity(rarity)("text_a", "text_b").alias("similarity"))
+        return stored(measured.filter(F.col("similarity") >= threshold).select(
             F.col("ca").alias("a"), F.col("cb").alias("b")).distinct(), "links")
-        links = found if links is None else links.union(found)
-        merged = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("into"))
-        rest = (members.join(leaders.select("bucket", "doc"), ["bucket", "doc"], "left_anti")
-                .join(merged, "component", "left")
-                .withColumn("component", F.coalesce("into", "component")).drop("into"))
-        members = stored(_open_members(rest, threshold).drop("size"), "buckets")
+
+    links = None
+    if not members.isEmpty():
+        # Each text is first compared with the best connected leader it meets, which settles most groups.
+        best = F.max_by(F.struct("component", "lead_doc", "lead_component"), F.struct("lead_met", "lead_doc")).alias("l")
+        links = alike(_pairs(_met(members, _leaders(members, 1, 0), threshold).groupBy("doc").agg(best).select("doc", "l.*")))
+        members = stored(_open_members(_regroup(members, links), threshold).drop("size"), "buckets")
+    if not members.isEmpty():
+        members = stored(_open_members(_rare_buckets(members, body, rarity, threshold), threshold).drop("size"), "buckets")
+    same_band = reduce(Column.__or__, (F.col("bands")[i] == F.col("lead_bands")[i] for i in range(BANDS)))
+    leaders_wanted, turn = 1, 1
+    while not members.isEmpty():
+        leaders = _leaders(members, leaders_wanted, turn)
+        found = alike(_pairs(_met(members, leaders, threshold).filter(same_band)))
+        links = links.union(found)
+        rest = members.join(leaders.select("bucket", "doc"), ["bucket", "doc"], "left_anti")
+        members = stored(_open_members(_regroup(rest, found), threshold).drop("size"), "buckets")
         leaders_wanted, turn = leaders_wanted * MORE_LEADERS, turn + 1
 
     named = texts.select("digest", "digest2", "doc")
