@@ -5,12 +5,13 @@ if the corpus holds that pair only once, ``BACKOFF`` times its share of all
 words. A document's score is the sum of logarithms.
 
 Count tables are partitioned by n-gram hash. The documents' n-grams are sent to
-the partition that counts them, scored there, and summed per document. Pairs
-go first; what a pair leaves open (the count of one of its words) goes on to
-the word table. N-grams travel as short hashes in packed rows, one per block of
-documents and partition. Words and pairs with a fixed share of the corpus, of
-which there can only be so many, are looked up in a small table in every task,
-so a frequent n-gram does not load one partition.
+the partition that counts them and scored there. Pairs go first; what a pair
+leaves open (the count of one of its words) goes on to the word table. N-grams
+travel as short hashes in packed rows, one per block of documents and
+partition; partial scores travel the same way to be summed per range of ids.
+Words and pairs with a fixed share of the corpus, of which there can only be so
+many, are looked up in a small table in every task, so a frequent n-gram does
+not load one partition.
 
 Words are runs of letters and digits; A-Z count as a-z. Ids must be integers;
 rows with one id are scored as one document, rows with a NULL id are left out.
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +40,12 @@ COMMON_WORD = 1e-5      # at most 1 / share words can have this share of the cor
 COMMON_PAIR = 1e-4
 SAMPLE_DOCUMENTS = 2000
 SHARD_WORDS = 2_000_000
+PAIR_GROUPS = 16        # groups in which the tasks' counts of frequent pairs are added up first
 START = 1               # stands for the place before a text's first word
 
 PAIR = np.dtype([("h", "<u4"), ("h_top", "u1"), ("w", "<u4"), ("w_top", "u1")])
 WORD = np.dtype([("w", "<u4"), ("top", "u1")])
+PARTIAL = np.dtype([("score", "<f8"), ("words", "<i8")])
 SENT = T.StructType([*exchange.PACKED, T.StructField("sums", T.BinaryType())])
 
 
@@ -87,7 +91,7 @@ def frequent_pairs(docs: DataFrame, documents: int) -> np.ndarray:
 
 
 def count_words(docs: DataFrame, pairs: np.ndarray, shards: int) -> DataFrame:
-    """Word counts, one row per partition, and the counts of the frequent pairs in partition -1."""
+    """Word counts, one row per partition, and partial counts of the frequent pairs in partitions below 0."""
     schema = "shard int, keys binary, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +109,7 @@ def count_words(docs: DataFrame, pairs: np.ndarray, shards: int) -> DataFrame:
                 for s in np.unique(shard).tolist():
                     here = shard == s
                     yield row(s, keys[here], n[here])
-        yield row(-1, pairs, totals)
+        yield row(-1 - TaskContext.get().partitionId() % PAIR_GROUPS, pairs, totals)
 
     def row(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "keys": [keys.tobytes()],
@@ -178,8 +182,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     shards = 8 + (size["bytes"] or 0) // (6 * SHARD_WORDS)
     counts = stored(count_words(body, frequent_pairs(body, size["documents"]), shards), "word-counts")
     total, words_table = common_words(counts)
-    known = counts.filter("shard = -1").first()
-    pairs_table = ((np.frombuffer(known["keys"], np.uint64), np.frombuffer(known["counts"], np.int64))
+    known = counts.filter("shard < 0").collect()
+    pairs_table = ((np.frombuffer(known[0]["keys"], np.uint64), sum(np.frombuffer(k["counts"], np.int64) for k in known))
                    if known else (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
     shared = docs.sparkSession.sparkContext.broadcast((words_table, pairs_table))
     unseen = np.log(BACKOFF) - np.log(max(total, 1))
@@ -235,15 +239,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
         ready = np.frombuffer(b"".join(sums["sums"].to_pylist()), "<f8").reshape(-1, 2)
         owners = np.concatenate([np.repeat(ids, sizes), np.frombuffer(b"".join(sums["doc_ids"].to_pylist()), np.int64)])
         docs_here, which = np.unique(owners, return_inverse=True)
-        return pa.table({
-            "doc_id": docs_here, "log_score": np.bincount(which, np.concatenate([logs, ready[:, 0]]), len(docs_here)),
-            "n_words": np.bincount(which[len(logs):], ready[:, 1], len(docs_here)).astype(np.int64)})
+        partial = np.zeros(len(docs_here), PARTIAL)
+        partial["score"] = np.bincount(which, np.concatenate([logs, ready[:, 0]]), len(docs_here))
+        partial["words"] = np.bincount(which[len(logs):], ready[:, 1], len(docs_here))
+        ranges = tx.mix(docs_here.view(np.uint64)) % np.uint64(shards)
+        return pa.Table.from_batches([exchange.pack(docs_here, np.arange(len(docs_here)), partial, ranges)])
+
+    def add_documents(table: pa.Table) -> pa.Table:
+        ids, _, partial = exchange.unpack(table, PARTIAL)
+        docs_here, which = np.unique(ids, return_inverse=True)
+        return pa.table({"doc_id": docs_here, "n_words": np.bincount(which, partial["words"]).astype(np.int64),
+                         "log_score": np.bincount(which, partial["score"])})
 
     to = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in SENT.names[1:])])
     asked = body.mapInArrow(send, SENT).groupBy("shard").applyInArrow(score_pairs, SENT)
     parts = asked.groupBy("shard").cogroup(counts.filter("shard >= 0").groupBy("shard")).applyInArrow(
-        score_words, "doc_id long, log_score double, n_words long")
-    return parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")).withColumn(
+        score_words, exchange.PACKED)
+    return parts.groupBy("shard").applyInArrow(add_documents, "doc_id long, n_words long, log_score double").withColumn(
         "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 
