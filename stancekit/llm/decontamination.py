@@ -11,16 +11,21 @@ For each stretch of text the choice falls on the words that are rarest there,
 and only places that hold enough of them are compared. This skips no place that
 could match, however often a passage or its words occur.
 
-The evaluation set is read in blocks of ``ITEM_BLOCK`` items, so what a task
-holds is bounded; every block is searched in all documents. Items of under
-``MIN_ITEM_WORDS`` words are too common to search for and match nothing. NULL
-and empty texts match nothing. Repeated rows give repeated results.
+Items of under ``MIN_ITEM_WORDS`` words match word for word only, and those of
+under ``MIN_PHRASE_WORDS``, which stand in much ordinary text, only a document
+that holds nothing else.
+
+The evaluation set is read in blocks of ``ITEM_BLOCK`` items, and one scan of
+the documents searches ``BLOCKS_A_SCAN`` of them, so what a task holds is
+bounded. NULL and empty texts match nothing. Repeated rows give repeated
+results.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +37,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from stancekit.llm import text as tx
 
 ITEM_BLOCK = 500
+BLOCKS_A_SCAN = 10
 MIN_ITEM_WORDS = 8
+MIN_PHRASE_WORDS = 4
 STEP_WORDS = 8          # places begin every 8 words and are 16 words longer than the item
-COPIED = 0.8            # share of an item's words, in order, that makes a copy
+COPIED = 0.65           # share of an item's words, in order, that makes a copy
 REWORDED = 0.6          # share that needs the answer as well
 CHOSEN_SHARE = 0.1      # share of an item's words that a place must hold among the chosen rare ones
 HELD_AT_ONCE = 1 << 21  # word places looked at in one step
@@ -62,6 +69,12 @@ class Items:
                 for _, t in rows]
         keep = [i for i in range(len(rows)) if bounds[i + 1] - bounds[i] >= MIN_ITEM_WORDS]
         self.ids = [rows[i][0] for i in keep]
+        self.short: dict[int, dict[int, list]] = {}
+        for i in range(len(rows)):
+            size = int(bounds[i + 1] - bounds[i])
+            if 0 < size < MIN_ITEM_WORDS:
+                key = int(tx.shingles(words[bounds[i] : bounds[i + 1]], np.array([0, size]), size)[0][0])
+                self.short.setdefault(size, {}).setdefault(key, []).append(rows[i][0])
         self.vocabulary, numbers = np.unique(words, return_inverse=True)
         self.words = [numbers[bounds[i] : bounds[i + 1]].tolist() for i in keep]
         self.answers = [w[-last[i] :] if 0 < last[i] < len(w) else w for i, w in zip(keep, self.words)]
@@ -89,6 +102,22 @@ class Items:
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == words, at, len(self.vocabulary))
 
+    def copies_of_short_items(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Yield (row, item id, first word) for every short item that a row holds word for word."""
+        for size, items in self.short.items():
+            keys = np.sort(np.array(list(items), np.uint64))
+            runs, ends = tx.shingles(words, bounds, size)
+            which = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+            at = np.flatnonzero(keys[which] == runs)
+            row = np.searchsorted(ends, at, side="right") - 1
+            if size < MIN_PHRASE_WORDS:
+                alone = np.diff(bounds)[row] == size
+                at, row = at[alone], row[alone]
+            _, first = np.unique(row * len(keys) + which[at], return_index=True)
+            for i in first.tolist():
+                for item_id in items[int(runs[at[i]])]:
+                    yield int(row[i]), item_id, int(at[i] - ends[row[i]])
+
     def places_to_compare(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield (row, item, begin, end) arrays of all places with enough of an item's words, in any order, to match."""
         count = np.bincount(numbers, minlength=len(self.vocabulary) + 1)
@@ -146,31 +175,35 @@ class Items:
         return share, found == len(answer)
 
 
-def _search(docs: DataFrame, items: Items, item_type: T.DataType) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def _search(docs: DataFrame, blocks: list[Items], item_type: T.DataType) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(blocks)
     item_kind = to_arrow_type(item_type)
 
+    def search_block(block: Items, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        for row, item_id, begin in block.copies_of_short_items(words, bounds):
+            yield row, item_id, 1.0, begin
+        if not block.ids:
+            return
+        numbers = block.numbers(words)
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for places in block.places_to_compare(numbers, bounds):
+            for row, item, begin, end in zip(*(x.tolist() for x in places)):
+                share, match = block.check(item, numbers[begin:end].tolist())
+                if match and share > best.get((row, item), (0.0, 0))[0]:
+                    best[row, item] = (share, begin - int(bounds[row]))
+        for (row, item), (share, begin) in sorted(best.items()):
+            yield row, block.ids[item], share, begin
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = shared.value
         for batch in batches:
-            rows, found = [], []
+            found = []
             for lo, _, data, offsets in tx.chunks(batch.column(1)):
                 words, bounds = tx.lower_words(data, offsets)
-                if not len(words):
-                    continue
-                numbers = block.numbers(words)
-                best: dict[tuple[int, int], tuple[float, int]] = {}
-                for places in block.places_to_compare(numbers, bounds):
-                    for doc, item, begin, end in zip(*(x.tolist() for x in places)):
-                        share, match = block.check(item, numbers[begin:end].tolist())
-                        if match and share > best.get((doc, item), (0.0, 0))[0]:
-                            best[doc, item] = (share, begin - int(bounds[doc]))
-                for (doc, item), (share, begin) in sorted(best.items()):
-                    rows.append(lo + doc)
-                    found.append((block.ids[item], share, begin))
+                for block in shared.value if len(words) else ():
+                    found += [(lo + row, *rest) for row, *rest in search_block(block, words, bounds)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array([f[0] for f in found], item_kind),
-                 pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], pa.int64())],
+                [batch.column(0).take(pa.array([f[0] for f in found], pa.int64())), pa.array([f[1] for f in found], item_kind),
+                 pa.array([f[2] for f in found], pa.float64()), pa.array([f[3] for f in found], pa.int64())],
                 ["doc_id", "item_id", "share", "first_word"])
 
     return docs.select("doc_id", tx.input_text(docs).alias("text")).mapInArrow(search, T.StructType([
@@ -188,19 +221,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], T.StructType([
         docs.schema["doc_id"], T.StructField("item_id", kind), T.StructField("share", T.DoubleType()),
         T.StructField("first_word", T.LongType())]))
-    block: list[tuple] = []
-    for row in benchmark.select("item_id", tx.input_text(benchmark).alias("text")).toLocalIterator():
-        block.append((row["item_id"], row["text"]))
-        if len(block) == ITEM_BLOCK:
-            found, block = _add_block(found, docs, block, kind), []
-    return _add_block(found, docs, block, kind) if block else found
-
-
-def _add_block(found: DataFrame, docs: DataFrame, block: list[tuple], kind: T.DataType) -> DataFrame:
-    items = Items(block)
-    if not items.ids:
-        return found
-    return found.unionByName(_search(docs, items, kind))
+    rows = benchmark.select("item_id", tx.input_text(benchmark).alias("text")).toLocalIterator()
+    blocks = (Items(block) for block in iter(lambda: [tuple(r) for r in islice(rows, ITEM_BLOCK)], []))
+    for together in iter(lambda: list(islice(blocks, BLOCKS_A_SCAN)), []):
+        found = found.unionByName(_search(docs, together, kind))
+    return found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -232,6 +232,34 @@ def test_leak_with_other_names_is_found(spark):
     assert found == {(i, i) for i in range(40)}
 
 
+def test_leak_with_three_words_in_ten_changed_is_found(spark):
+    rnd = random.Random(12)
+    text = lambda n: [f"q{rnd.randrange(800)}" for _ in range(n)]
+    items = [text(20 + i % 30) for i in range(60)]
+    rows = []
+    for i, words in enumerate(items):
+        changed = set(rnd.sample(range(len(words)), 3 * len(words) // 10))
+        rows.append((i, " ".join(text(50 + i % 8) + [f"new{k}" if k in changed else w for k, w in enumerate(words)] + text(40))))
+    rows += [(100 + i, " ".join(text(150))) for i in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    leaks = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(i, i) for i in range(60)}
+
+
+def test_short_items_match_word_for_word(spark, monkeypatch):
+    items = [("a", "Name the largest moon of Saturn."), ("b", "name the largest MOON of saturn"), ("c", "Paris"), ("d", "in the year 1905"),
+             ("e", ""), ("f", None)]
+    docs = [(1, "Question: name the largest moon, of Saturn! And name the largest moon of Saturn"), (2, "name the largest moon of Jupiter"),
+            (3, "Paris"), (4, "Paris in the year"), (5, "1905 was good"), (6, "It was in the year 1905."), (7, None), (8, "")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    want = {(1, "a", 1.0, 1), (1, "b", 1.0, 1), (3, "c", 1.0, 0), (6, "d", 1.0, 2)}
+    assert {tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()} == want
+    monkeypatch.setattr(decontamination, "ITEM_BLOCK", 1)
+    monkeypatch.setattr(decontamination, "BLOCKS_A_SCAN", 4)
+    assert {tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()} == want
+
+
 def test_quality_model_learns(spark):
     rnd = random.Random(1)
     good = lambda: " ".join(rnd.choice("river stone tree cloud hill".split()) for _ in range(40))
