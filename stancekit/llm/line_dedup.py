@@ -35,6 +35,7 @@ from stancekit.llm.storage import stored
 MIN_DOCUMENTS = 10
 SHARD_LINES = 250_000
 PROBES_PER_GROUP = 1_000_000
+MIN_PARTS = 8
 SPACE = b" \t\n\v\f\r"
 KEY = np.dtype([("low", "<u8"), ("high", "<u8")])
 COUNT_LIMIT = np.iinfo(np.uint32).max
@@ -68,7 +69,10 @@ def line_counts(docs: DataFrame) -> DataFrame:
 
 
 def build_index(counts: DataFrame, shards: int) -> DataFrame:
-    """One row per shard: perfect hash, fingerprints and document counts of its lines."""
+    """One row per shard: perfect hash, fingerprints and document counts of its lines.
+
+    ``parts`` is the number of groups that share the shard's probes, of which there is one per line and document.
+    """
 
     def build(table: pa.Table) -> pa.Table:
         low, high = (table[c].to_numpy().view(np.uint64) for c in ("low", "high"))
@@ -80,22 +84,26 @@ def build_index(counts: DataFrame, shards: int) -> DataFrame:
         at = slots.index(low[first])
         prints, documents = np.empty(len(first), np.uint64), np.empty(len(first), np.uint32)
         prints[at], documents[at] = high[first], held[first]
-        return pa.table({"shard": table["shard"][:1], "slots": [slots.to_bytes()],
+        parts = max(MIN_PARTS, 1 + pc.sum(table["documents"]).as_py() // PROBES_PER_GROUP)
+        return pa.table({"shard": table["shard"][:1], "parts": pa.array([parts], pa.int32()), "slots": [slots.to_bytes()],
                          "prints": [prints.tobytes()], "documents": [documents.tobytes()],
                          "others": [np.stack([low[other], high[other], held[other].astype(np.uint64)], axis=1).tobytes()]})
 
     shard = F.pmod(F.col("low"), F.lit(shards)).cast("int").alias("shard")
     return counts.select(shard, "low", "high", "documents").groupBy("shard").applyInArrow(
-        build, "shard int, slots binary, prints binary, documents binary, others binary")
+        build, "shard int, parts int, slots binary, prints binary, documents binary, others binary")
 
 
 def frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Per document id, the hashes of its lines that at least ``min_documents`` documents hold."""
     counts = stored(line_counts(docs), "line-counts")
-    size = counts.agg(F.count("*").alias("lines"), F.sum("documents").alias("held")).first()
-    shards = 1 + size["lines"] // SHARD_LINES
-    parts = max(8, 1 + (size["held"] or 0) // (shards * PROBES_PER_GROUP))
+    shards = 1 + counts.count() // SHARD_LINES
     index = stored(build_index(counts, shards), "line-index")
+    # Four bytes per SHARD_LINES distinct lines; a line that all documents hold gives its own shard more parts.
+    parts = np.full(shards, MIN_PARTS, np.int32)
+    sizes = index.select("shard", "parts").toArrow()
+    parts[sizes["shard"].to_numpy()] = sizes["parts"].to_numpy()
+    shared_parts = docs.sparkSession.sparkContext.broadcast(parts)
 
     kind = docs.schema["doc_id"].dataType
     question = T.StructType([
@@ -119,7 +127,7 @@ def frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
             keys, sizes = keys[order], sizes.astype(np.uint32)
             ids = batch.column(0).take(pa.array(asking % max(1, len(lines))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shard, pa.int32()), pa.array(np.full(len(shard), (task + number) % parts), pa.int32()),
+                [pa.array(shard, pa.int32()), pa.array((task + number) % shared_parts.value[shard], pa.int32()),
                  pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids),
                  pa.array([sizes[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary()),
                  pa.array([keys[a:b].tobytes() for a, b in pairwise(at)], pa.binary())], question.names)
@@ -144,7 +152,7 @@ def frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
 
     found = T.StructType([T.StructField("doc_id", kind), T.StructField("keys", T.BinaryType())])
     asked = docs.select("doc_id", tx.input_text(docs).alias("text")).mapInArrow(ask, question)
-    copies = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    copies = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     hits = asked.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInArrow(probe, found)
     return hits.groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
 

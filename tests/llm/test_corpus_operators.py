@@ -296,14 +296,19 @@ def test_lines_whose_hashes_agree_in_one_half(spark):
     assert len(others) == 2 and set(np.frombuffer(row["prints"], np.uint64)) | set(others[:, 1]) == {1, 2, 3}
 
 
+def test_shard_of_a_frequent_line_has_more_parts(spark):
+    counts = spark.createDataFrame([(2, 1, 50_000_000), (5, 1, 10)], "low long, high long, documents long")
+    assert {r["shard"]: r["parts"] for r in line_dedup.build_index(counts, 2).collect()} == {0: 51, 1: 8}
+
+
 def test_lines_listed_beside_the_perfect_hash_are_found(spark, docs, monkeypatch):
     want = by_id(line_dedup.drop_shared_lines(docs), "text", "n_dropped")
 
     def all_beside(counts, shards):
         rows = [[r["low"] % 2**64, r["high"] % 2**64, r["documents"]] for r in counts.collect()]
         slots = PerfectHash.build(np.array([1], np.uint64)).to_bytes()
-        return spark.createDataFrame([(0, slots, bytes(8), bytes(4), np.array(rows, np.uint64).tobytes())],
-                                     "shard int, slots binary, prints binary, documents binary, others binary")
+        return spark.createDataFrame([(0, 8, slots, bytes(8), bytes(4), np.array(rows, np.uint64).tobytes())],
+                                     "shard int, parts int, slots binary, prints binary, documents binary, others binary")
 
     monkeypatch.setattr(line_dedup, "build_index", all_beside)
     assert by_id(line_dedup.drop_shared_lines(docs), "text", "n_dropped") == want
