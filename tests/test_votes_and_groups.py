@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from stancekit.operators import copying, revisions, state_terms, votes
 
@@ -119,6 +120,20 @@ def test_copying_authors(spark, seconds):
     assert {tuple(r) for r in copying.copying_author_groups(comments, seconds=seconds).collect()} == want and want
 
 
+def test_copying_authors_reads_each_comment_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(body):
+        read.add(1)
+        return body
+
+    rows = [(f"i{k}", f"one two three four five {'same' if k < 4 else k}", f"a{k}", k) for k in range(20)]
+    comments = spark.createDataFrame(rows, "id string, body string, author string, created_utc long")
+    found = copying.copying_author_groups(comments.withColumn("body", F.udf(counted)("body").alias("body")))
+    assert {r["author"] for r in found.collect()} == {"a0", "a1", "a2", "a3"}
+    assert read.value == len(rows)
+
+
 def test_daily_revisions_equal_full_reports(spark):
     rnd = random.Random(6)
     day = 86400
