@@ -84,8 +84,12 @@ def corpus_stream(comments: DataFrame, submissions: DataFrame) -> DataFrame:
 
 def score_stream(spark: SparkSession, landing: str, schema: StructType, submissions: DataFrame, model,
                  out_dir: str, max_files: int | None = None) -> DataFrame:
-    """Score comments as they land with a model loaded once; append flagged rows to ``<out>/scored``."""
-    c = corpus_stream(stream_files(spark, landing, schema, max_files), submissions)
+    """Score comments as they land with a model loaded once; append flagged rows to ``<out>/scored``.
+
+    The comments are dealt out anew before their texts are cleaned, so that a
+    batch of few or large files keeps every core busy.
+    """
+    c = corpus_stream(stream_files(spark, landing, schema, max_files), submissions).repartition("id", "created_utc")
     scored = model.score_terms(with_terms(c, "body", "terms").drop("body"))
     cols = ["id", "created_utc", "author_flair_text", "comment_score", "submission_id", "title",
             "submission_score", "p_pos", "p_neg", "pos", "neg"]

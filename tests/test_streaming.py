@@ -136,3 +136,26 @@ def test_update_snapshots_keep_the_newest_rows(spark, tmp_out):
             if (b + k) % 2 == 0:
                 want[f"d{k}"] = b * 10 + k
     assert got == want
+
+
+class _NoModel:
+    """Stands in for a saved model: no comment is positive or negative."""
+
+    def score_terms(self, df):
+        return df.drop("terms").withColumns({"p_pos": F.lit(0.0), "p_neg": F.lit(0.0), "pos": F.lit(0), "neg": F.lit(0)})
+
+
+def test_one_large_file_is_scored_by_several_tasks(spark, tmp_out):
+    landing, out = tmp_out + "/landing", tmp_out + "/out"
+    subs = spark.createDataFrame([("s1", "T", 3)], "id string, title string, score long")
+    _land(spark, landing, _rows(200))
+    schema = spark.read.parquet(landing).schema
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        scored = jobs.score_stream(spark, landing, schema, subs, _NoModel(), out)
+    finally:
+        spark.conf.set(coalesce, before)
+    assert scored.count() == 200
+    assert len(scored.inputFiles()) > 1
