@@ -4,7 +4,7 @@ import pytest
 
 from stancekit.operators import charts, rates
 from stancekit.operators.corpus import orphan_comments, row_counts, scoring_corpus, training_set
-from stancekit.operators.versions import latest_versions, upsert_lines
+from stancekit.operators.versions import latest_crawls, latest_versions, upsert_lines
 
 COMMENT_SCHEMA = "id string, body string, link_id string, created_utc long, author_flair_text string, score long"
 
@@ -127,6 +127,11 @@ def test_latest_versions_and_upsert(spark):
     assert merged == {"a": ("from line", "lines"), "b": ("keep", "table"), "c": ("brand new", "lines")}
     shuffled = {r["id"]: (r["body"], r["source"]) for r in upsert_lines(latest.repartition(5), lines.repartition(3)).collect()}
     assert shuffled == merged
+    narrow = upsert_lines(latest, lines, latest_crawls(stored))
+    assert {r["id"]: (r["body"], r["source"]) for r in narrow.collect()} == merged
+    # One for the stored rows, two for the lines: none for the crawl times.
+    plan = narrow._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max_by(") == 3
     again = upsert_lines(upsert_lines(latest, lines).drop("source"), lines)
     assert {r["id"]: r["body"] for r in again.collect()} == {k: v[0] for k, v in merged.items()}
 

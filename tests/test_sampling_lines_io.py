@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stancekit.operators.sampling import sample_by_key, split_assignment
+from stancekit.session import list_files
 from stancekit.sources import lines as raw_lines
 from stancekit.sources.files import (
     complete_version, export_report, load_cached, materialize, read_report, reader_for, report_part_files,
@@ -84,6 +85,8 @@ def test_materialize_reuses_complete_copy(spark, tmp_out):
     materialize(spark, build, tmp_out + "/t")
     materialize(spark, build, tmp_out + "/t")
     assert len(calls) == 1
+    parts = [p for p in list_files(spark, complete_version(spark, tmp_out + "/t")) if p.endswith(".parquet")]
+    assert parts and all(p.endswith(".zstd.parquet") for p in parts)
 
 
 def test_report_is_one_csv_file_and_round_trips(spark, tmp_out):
