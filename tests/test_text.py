@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stancekit.functions.text import clean_text, with_terms
+from stancekit.functions.text import bigrams, clean_text, trigrams, unigrams, with_ngrams, with_terms
 from tests.brute_text import clean, terms
 
 # Worked cases: input, parsed, unigrams, bigrams, trigrams ("=" means as parsed).
@@ -115,3 +115,11 @@ def test_matches_brute_force_on_every_comment(spark):
            if (None if r["parsed"] is None else (r["parsed"], r["unigrams"], r["bigrams"], r["trigrams"]))
            != clean(r["body"])]
     assert len(rows) > 1000 and bad == []
+
+
+def test_ngram_lists_match_single_functions_without_copied_arrays(spark):
+    rows = [(None,), ([],), (["."],), (["a"],), (["a", "b"],), (["a", ",", "b", "c"],), (["a", "b", "c", "d", "!", "e"],)]
+    staged = with_ngrams(spark.createDataFrame(rows, "tokens array<string>"))
+    for name, single in (("unigram_list", unigrams), ("bigram_list", bigrams), ("trigram_list", trigrams)):
+        assert staged.filter(~F.col(name).eqNullSafe(single("tokens"))).count() == 0
+    assert "slice(" not in staged._jdf.queryExecution().optimizedPlan().toString()
