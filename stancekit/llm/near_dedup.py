@@ -52,6 +52,7 @@ RARITY_SEGMENTS = 64
 SHARD_SHINGLES = 1 << 23
 MORE_LEADERS = 32
 DRAWS = 1 << 15
+MARKS = 1 << 25
 COMPARED_BYTES = 1 << 19
 WEIGHT_STEP = 1.05
 # How far frequency in the text and rarity in the corpus move a shingle's weight from 1. Copies make their
@@ -195,6 +196,28 @@ def lone_shingles(docs: DataFrame, shards: int) -> DataFrame:
             .groupBy("digest").agg(F.sum("alone").alias("alone")))
 
 
+def marked_only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``id`` is among ``ids``, and a few others whose hashes share a mark with one of them.
+
+    The marks are a table of fixed size that every task can hold, so no text is shuffled to be left out.
+    """
+    cell = (F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1).alias("cell")
+    parts = ids.select(cell).groupBy(F.bitmap_bucket_number("cell").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect()
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for row in parts:
+        bits = np.frombuffer(row["bits"], np.uint8)
+        marks[(row["part"] - 1) * len(bits) :][: len(bits)] = bits
+    table = docs.sparkSession.sparkContext.broadcast(marks)
+
+    @F.arrow_udf(T.BooleanType())
+    def marked(cells: pa.Array) -> pa.Array:
+        at = cells.to_numpy() - 1
+        return pa.array((table.value[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return docs.filter(marked(cell))
+
+
 def signatures(docs: DataFrame, rarity) -> DataFrame:
     """Per document: two digests of its words and a hash per band."""
 
@@ -339,8 +362,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     shards = 8 + int(known.agg(F.sum("weight")).first()[0] or 0) // SHARD_SHINGLES
     compared = stored(texts.join(lone_shingles(docs, shards), "digest").withColumn("common", F.col("weight") - F.col("alone"))
                       .filter(_may_be_alike(F.col("common"), F.col("weight") + F.col("common"), threshold)).drop("alone"), "compared")
-    body = stored(docs.withColumnRenamed("doc_id", "id").join(compared.select(F.col("doc").alias("id")).distinct(), "id"),
-                  "compared-texts")
+    wanted = compared.select(F.col("doc").alias("id")).distinct()
+    body = stored(marked_only(docs.withColumnRenamed("doc_id", "id"), wanted).join(wanted, "id"), "compared-texts")
     signed = signatures(body.withColumnRenamed("id", "doc_id"), rarity).dropDuplicates(["digest", "digest2"]).drop("doc_id")
     members = compared.join(signed, ["digest", "digest2"]).select(
         "doc", "weight", "common", "bands", F.posexplode("bands").alias("band", "hash")).select(

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stancekit.llm import (
@@ -183,6 +184,15 @@ def test_near_copies(spark):
     assert {k: v[0] for k, v in got.items()} == want
 
 
+def test_texts_without_candidates_are_left_out_before_any_join(spark):
+    for kind in ("long", "string"):
+        docs = spark.range(20000).select(F.col("id").cast(kind).alias("id"), F.lit("text").alias("text"))
+        ids = docs.select("id").filter("cast(id as long) % 10 = 3")
+        kept = near_dedup.marked_only(docs, ids)
+        assert kept.join(ids, "id").count() == 2000 and kept.count() < 2100
+        assert near_dedup.marked_only(docs, ids.limit(0)).count() == 0
+
+
 def test_shingles_do_not_depend_on_neighbours():
     text = " ".join(f"word{i}" for i in range(50))
     seen = set()
