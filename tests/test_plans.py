@@ -4,8 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from stancekit.operators import near_duplicates
 from stancekit.operators.corpus import scoring_corpus
+from stancekit.operators.near_duplicates import near_duplicate_clusters
 from stancekit.operators.rates import daily_rates
+from stancekit.plans import tables
 from tests.conftest import data_root
 
 
@@ -43,3 +46,20 @@ def test_model_scoring_plan_has_no_python(spark):
     df = spark.createDataFrame([("x", "a b c")], "id string, body string")
     plan = _plan(model.score_text(df))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_texts_are_signed_in_as_many_tasks_as_a_shuffle_has(spark, tmp_path, monkeypatch):
+    signed = []
+
+    def watched(docs, *args):
+        signed.append(docs.rdd.getNumPartitions())
+        return near_duplicate_clusters(docs, *args)
+
+    monkeypatch.setattr(near_duplicates, "near_duplicate_clusters", watched)
+    text = "one text of a few words posted twice"
+    rows = [("a", 1, text), ("a", 1, text), ("a", 2, text), ("b", 1, text), ("c", 1, "other words"), ("d", 1, None)]
+    spark.createDataFrame(rows, "id string, s long, body string").select("id", F.timestamp_seconds("s").alias("retrieved_at"), "body") \
+        .write.parquet(f"{tmp_path}/comments.parquet")
+    got = tables.near_duplicate_clusters(spark, str(tmp_path)).select("id", F.unix_seconds("retrieved_at"), "cluster_size")
+    assert sorted(map(tuple, got.collect())) == [("a", 1, 3), ("a", 2, 3), ("b", 1, 3)]
+    assert signed == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
